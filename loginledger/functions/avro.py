@@ -11,8 +11,8 @@ codegen on the executors:
 * a ``string`` is a varint byte length followed by that many UTF-8 bytes;
 * fields follow each other in schema order with no separators.
 
-Varints are located with an anchored regular expression over the hex text of
-a ten-byte window, so a truncated or over-long varint simply fails to match.
+Varints are read with integer arithmetic on a window of message bytes taken
+as one long, so decoding stays in fused, JIT-compiled code.
 """
 
 from __future__ import annotations
@@ -30,10 +30,6 @@ SUPPORTED_TYPES = {"int": T.IntegerType(), "long": T.LongType(), "string": T.Str
 # Longest varint per type, in bytes (Avro specification).
 MAX_VARINT_BYTES = {"int": 5, "long": 10, "string": 10}
 
-# Hex text of one varint at the start of a window: continuation bytes
-# (high nibble 8-F) then one final byte (high nibble 0-7), ten bytes at most.
-VARINT_HEX_PATTERN = "^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])"
-
 
 class UnsupportedSchema(ValueError):
     """The schema uses Avro features this codec does not decode."""
@@ -95,26 +91,54 @@ def parse_record_schema(text: str) -> RecordSchema:
 
 
 # ---------------------------------------------------------------- decoding
+#
+# A varint is read through a window of bytes turned into one long: seven
+# bytes (56 bits) cover every int and every long below 2^49, and three more
+# bytes are read only when all seven carry a continuation bit.  Bytes past
+# the end of the message read as zero, so callers must check that the
+# varint ends inside the message.
+
+WINDOW_BYTES = 7
+
+
+def _window(binary: Column, pos: Column, nbytes: int) -> Column:
+    """``nbytes`` bytes from 1-based ``pos`` as a big-endian unsigned long, zero-padded."""
+    text = F.rpad(F.hex(binary.substr(pos, F.lit(nbytes))), 2 * nbytes, "0")
+    return F.conv(text, 16, 10).cast("long")
+
 
-def _nibble(code: Column) -> Column:
-    """Value of an upper-case hex digit given its character code."""
-    return code - 48 - F.when(code > 57, F.lit(7)).otherwise(F.lit(0))
+def _byte(window: Column, i: int, nbytes: int) -> Column:
+    return F.shiftright(window, 8 * (nbytes - 1 - i)).bitwiseAND(255)
 
 
-def varint_hex_at(binary: Column, pos: Column) -> Column:
-    """Hex text of the varint starting at 1-based byte ``pos``; '' if none."""
-    return F.regexp_extract(F.hex(binary.substr(pos, F.lit(10))), VARINT_HEX_PATTERN, 1)
+def varint_windows(binary: Column, pos: Column) -> tuple[Column, Column]:
+    """(first seven bytes, next three bytes or NULL) starting at ``pos``."""
+    head = _window(binary, pos, WINDOW_BYTES)
+    all_continue = head.bitwiseAND(F.lit(0x80808080808080)) == F.lit(0x80808080808080)
+    tail = F.when(all_continue, _window(binary, pos + WINDOW_BYTES, 3))
+    return head, tail
 
 
-def varint_unsigned(vhex: Column, max_bytes: int = 10) -> Column:
-    """Unsigned 64-bit value of a varint given as hex text (bits above 64 drop)."""
+def varint_length(head: Column, tail: Column) -> Column:
+    """Bytes in the varint (1-10), or 0 when no byte within ten ends it."""
+    expr = F.when(_byte(head, 0, WINDOW_BYTES) < 128, F.lit(1))
+    for i in range(1, WINDOW_BYTES):
+        expr = expr.when(_byte(head, i, WINDOW_BYTES) < 128, F.lit(i + 1))
+    for i in range(3):
+        expr = expr.when(_byte(tail, i, 3) < 128, F.lit(WINDOW_BYTES + i + 1))
+    return expr.otherwise(F.lit(0))
+
+
+def varint_value(head: Column, tail: Column, nbytes: Column) -> Column:
+    """Unsigned 64-bit value of the varint's 7-bit groups (bits above 64 drop)."""
     acc = F.lit(0).cast("long")
-    for i in range(max_bytes):
-        hi = _nibble(F.ascii(vhex.substr(2 * i + 1, 1)))
-        lo = _nibble(F.ascii(vhex.substr(2 * i + 2, 1)))
-        group = (hi.bitwiseAND(7) * 16 + lo).cast("long")
-        acc = acc.bitwiseOR(
-            F.when(F.length(vhex) > 2 * i, F.shiftleft(group, 7 * i)).otherwise(F.lit(0).cast("long")))
+    for i in range(WINDOW_BYTES):
+        group = _byte(head, i, WINDOW_BYTES).bitwiseAND(127)
+        acc = acc.bitwiseOR(F.when(nbytes > i, F.shiftleft(group, 7 * i)).otherwise(F.lit(0).cast("long")))
+    for i in range(3):
+        group = _byte(tail, i, 3).bitwiseAND(127)
+        acc = acc.bitwiseOR(F.when(nbytes > WINDOW_BYTES + i, F.shiftleft(group, 7 * (WINDOW_BYTES + i)))
+                            .otherwise(F.lit(0).cast("long")))
     return acc
 
 
@@ -137,6 +161,11 @@ def frame_magic(binary: Column) -> Column:
     return F.conv(F.hex(binary.substr(1, 1)), 16, 10).cast("int")
 
 
+def has_zero_magic(binary: Column) -> Column:
+    """Byte 1 is 0x00 (compared as bytes, no conversion)."""
+    return binary.substr(1, 1) == F.lit(bytes([0]))
+
+
 def frame_body(binary: Column) -> Column:
     """Bytes after the five-byte frame header (possibly empty)."""
     return binary.substr(F.lit(6), F.greatest(F.length(binary) - 5, F.lit(0)))

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loginledger.functions.avro import (
-    MAX_VARINT_BYTES, SUPPORTED_TYPES, RecordSchema, frame_magic, frame_schema_id,
-    unzigzag_int, unzigzag_long, varint_hex_at, varint_unsigned,
+    MAX_VARINT_BYTES, SUPPORTED_TYPES, RecordSchema, frame_schema_id, has_zero_magic,
+    unzigzag_int, unzigzag_long, varint_length, varint_value, varint_windows,
 )
 from loginledger.sources.registry import SchemaRegistry
 
@@ -90,7 +90,7 @@ def decode_framed(df: DataFrame, column: str, writers: dict[int, tuple[int, Reco
     error = (F.when(value.isNull(), F.lit("null_value"))
              .when(length < 5, F.lit("short_frame")))
     if check_magic:
-        error = error.when(frame_magic(value) != 0, F.lit("bad_magic"))
+        error = error.when(~has_zero_magic(value), F.lit("bad_magic"))
     error = error.when(~known, F.lit("unknown_schema"))
 
     frame_err, ok, pos = f"{_TMP}ferr", f"{_TMP}ok", f"{_TMP}p"
@@ -104,13 +104,14 @@ def decode_framed(df: DataFrame, column: str, writers: dict[int, tuple[int, Reco
         kinds = {i: (_KIND[w.fields[k].type] if k < len(w.fields) else 0) for i, (_, w) in plans.items()}
         kind = _by_id(wid, kinds, default=0) if len(set(kinds.values())) > 1 else F.lit(next(iter(kinds.values())))
         kind_values = set(kinds.values())
-        v, nb, u = f"{_TMP}v{k}", f"{_TMP}nb{k}", f"{_TMP}u{k}"
+        head, tail, nb, u = f"{_TMP}h{k}", f"{_TMP}t{k}", f"{_TMP}nb{k}", f"{_TMP}u{k}"
         active = F.col(ok) & (kind != 0)
-        df = df.withColumn(v, F.when(active, varint_hex_at(value, F.col(pos))))
-        df = df.withColumns({nb: (F.length(F.col(v)) / 2).cast("int"),
-                             u: varint_unsigned(F.col(v), max(MAX_VARINT_BYTES.values()))})
+        head_col, tail_col = varint_windows(value, F.col(pos))
+        df = df.withColumns({head: F.when(active, head_col), tail: F.when(active, tail_col)})
+        df = df.withColumn(nb, varint_length(F.col(head), F.col(tail)))
+        df = df.withColumn(u, varint_value(F.col(head), F.col(tail), F.col(nb)))
         nbc, uc, pc = F.col(nb), F.col(u), F.col(pos)
-        fits = nbc >= 1
+        fits = (nbc >= 1) & (nbc <= length - pc + 1)
         if 1 in kind_values:
             fits = fits & ((kind != 1) | (nbc <= MAX_VARINT_BYTES["int"]))
         advance = nbc

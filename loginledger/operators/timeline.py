@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loginledger.session import checkpoint_root
+
 # Width of a time bucket, in seconds.
 DAY_SECONDS = 86400
 
@@ -56,9 +58,13 @@ def sessions(logins: DataFrame, gap: int = 1800, user: str = "user_id", ts: str
     """Split each user's logins into sessions; a login more than ``gap`` seconds
     after the user's previous login starts a new one (equal times share a session).
 
+    The per-second table is read three times (rows, bucket edges, carried
+    session starts), so it is checkpointed once to cut the lineage back to the
+    topic; it is bounded by users times active seconds, not by login volume.
     Returns user, session_start, session_end, logins.
     """
-    sec = per_second(logins, user, ts).withColumn("bucket", F.floor(F.col(ts) / width))
+    checkpoint_root(logins.sparkSession)
+    sec = per_second(logins, user, ts).withColumn("bucket", F.floor(F.col(ts) / width)).checkpoint()
     local = Window.partitionBy(user, "bucket").orderBy(ts)
     sec = sec.withColumn("local_prev", F.lag(ts).over(local))
 

@@ -135,7 +135,7 @@ def default_country_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_counts_latest_schema_lenient(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly counts reading every value with the latest value schema, skipping what does not fit."""
-    rows = decode_latest(tables.avro_topic(spark, folder), tables.registry(spark, folder), check_magic=True)
+    rows = decode_latest(tables.decodable_topic(spark, folder), tables.registry(spark, folder), check_magic=True)
     return monthly_counts(with_event_month(rows.where(F.col("decode_error").isNull())))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loginledger.model import KEY_SUBJECT, VALUE_SUBJECT
 from loginledger.operators.logins import avro_decoded, avro_logins, with_event_month
-from loginledger.session import use_utc
+from loginledger.session import spread_small_input, tune_for_decoding, use_utc
 from loginledger.sources.registry import SchemaRegistry
 from loginledger.sources.topics import read_table, read_topic, table_path
 
@@ -50,14 +50,20 @@ def served(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SERVED)
 
 
+def decodable_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The Avro topic prepared for decoding: codegen sized for the JIT, small inputs spread over cores."""
+    tune_for_decoding(spark)
+    return spread_small_input(avro_topic(spark, folder))
+
+
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Every Avro message with its decode outcome."""
-    return avro_decoded(avro_topic(spark, folder), registry(spark, folder))
+    return avro_decoded(decodable_topic(spark, folder), registry(spark, folder))
 
 
 def logins(spark: SparkSession, folder: str) -> DataFrame:
     """Decodable Avro logins, repeats kept."""
-    return avro_logins(avro_topic(spark, folder), registry(spark, folder))
+    return avro_logins(decodable_topic(spark, folder), registry(spark, folder))
 
 
 def monthly(spark: SparkSession, folder: str) -> DataFrame:

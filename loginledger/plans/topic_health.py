@@ -77,7 +77,7 @@ def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_partition_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Per decoded key country: messages, distinct partitions, and whether it stayed in one."""
-    keyed = decode_keys(tables.avro_topic(spark, folder), tables.registry(spark, folder), field_prefix="")
+    keyed = decode_keys(tables.decodable_topic(spark, folder), tables.registry(spark, folder), field_prefix="")
     rows = keyed.where(F.col("key_decode_error").isNull())
     return (rows.groupBy("country")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("partition").alias("partitions"))
@@ -139,13 +139,13 @@ def decode_avro_by_writer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_avro_keys(spark: SparkSession, folder: str) -> DataFrame:
-    keyed = decode_keys(tables.avro_topic(spark, folder), tables.registry(spark, folder), field_prefix="")
+    keyed = decode_keys(tables.decodable_topic(spark, folder), tables.registry(spark, folder), field_prefix="")
     return keyed.where(F.col("key_decode_error").isNull()).select("partition", "offset", "country")
 
 
 def decode_avro_latest_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every non-NULL value with the latest value schema; any value that does not fit fails the job."""
-    rows = decode_latest(tables.avro_topic(spark, folder), tables.registry(spark, folder), check_magic=False)
+    rows = decode_latest(tables.decodable_topic(spark, folder), tables.registry(spark, folder), check_magic=False)
     rows = rows.where(F.col("value").isNotNull())
     failure = F.raise_error(F.concat(F.lit("value does not fit the latest schema at partition "),
                                      F.col("partition").cast("string"), F.lit(" offset "),

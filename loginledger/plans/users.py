@@ -60,17 +60,11 @@ def monthly_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_login_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per user: logins, first and last login time, distinct countries and browsers."""
-    rows = tables.logins(spark, folder)
-    totals = rows.groupBy("user_id").agg(
+    """Per user: logins, first and last login time, distinct countries and browsers (one pass)."""
+    return tables.logins(spark, folder).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("logins"), F.min("timestamp").alias("first_login"),
-        F.max("timestamp").alias("last_login"))
-    countries = cnt.distinct_count_by(rows, "user_id", "country", "countries")
-    browsers = cnt.distinct_count_by(rows, "user_id", "browser_info", "browsers")
-    return (totals.join(countries, "user_id", "left").join(browsers, "user_id", "left")
-            .select("user_id", "logins", "first_login", "last_login",
-                    F.coalesce("countries", F.lit(0)).cast("long").alias("countries"),
-                    F.coalesce("browsers", F.lit(0)).cast("long").alias("browsers")))
+        F.max("timestamp").alias("last_login"), F.count_distinct("country").alias("countries"),
+        F.count_distinct("browser_info").alias("browsers"))
 
 
 def top_users_by_logins(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -92,10 +86,9 @@ def approx_heavy_hitter_users(spark: SparkSession, folder: str, share: float = 0
 
 
 def users_multiple_browsers(spark: SparkSession, folder: str) -> DataFrame:
-    rows = tables.logins(spark, folder)
-    browsers = cnt.distinct_count_by(rows, "user_id", "browser_info", "browsers")
-    logins = cnt.count_by(rows, "user_id", "logins")
-    return browsers.where(F.col("browsers") >= 2).join(logins, "user_id").select("user_id", "browsers", "logins")
+    per_user = tables.logins(spark, folder).groupBy("user_id").agg(
+        F.count_distinct("browser_info").alias("browsers"), F.count(F.lit(1)).alias("logins"))
+    return per_user.where(F.col("browsers") >= 2)
 
 
 def country_hopping_users(spark: SparkSession, folder: str, reach: int = 3600) -> DataFrame:
@@ -135,14 +128,19 @@ def first_seen_country_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hot_key_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Share of all logins held by the busiest user and by the busiest country (ties: smallest text)."""
-    rows = tables.logins(spark, folder)
-    all_logins = rows.agg(F.count(F.lit(1))).scalar()
+    """Share of all logins held by the busiest user and by the busiest country (ties: smallest text).
 
-    def busiest(column: str) -> DataFrame:
-        counts = cnt.count_by(rows.select(F.col(column).cast("string").alias("value")), "value", "logins")
-        top = cnt.top_n(counts, 1, [F.col("logins").desc(), F.col("value").asc()])
-        return top.select(F.lit(column).alias("dimension"), "value", F.col("logins").cast("long"),
-                          (F.col("logins") / all_logins).cast("double").alias("share"))
-
-    return busiest("user_id").unionByName(busiest("country"))
+    One pass over the logins counts per user and per country as grouping
+    sets; a two-row summary (largest count and total per dimension) is then
+    broadcast back to pick the key, so no key's rows meet in one task.
+    """
+    rows = tables.logins(spark, folder).select(F.col("user_id").cast("string").alias("user_id"), "country")
+    sets = (rows.groupingSets([["user_id"], ["country"]], "user_id", "country")
+            .agg(F.count(F.lit(1)).alias("logins"), F.grouping_id().alias("gid")))
+    keyed = sets.select(F.when(F.col("gid") == 1, F.lit("user_id")).otherwise(F.lit("country")).alias("dimension"),
+                        F.coalesce("user_id", "country").alias("value"), "logins")
+    best = keyed.groupBy("dimension").agg(F.max("logins").alias("logins"), F.sum("logins").alias("all_logins"))
+    top = (keyed.join(F.broadcast(best), ["dimension", "logins"])
+           .groupBy("dimension", "logins", "all_logins").agg(F.min("value").alias("value")))
+    return top.select("dimension", "value", F.col("logins").cast("long"),
+                      (F.col("logins") / F.col("all_logins")).cast("double").alias("share"))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -30,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "loginledger",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.codegen.hugeMethodLimit": CODEGEN_METHOD_LIMIT,
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -44,6 +46,33 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# HotSpot does not JIT-compile methods above 8000 bytes of bytecode; Spark's
+# default limit (65535) lets whole-stage codegen emit such methods, which then
+# run interpreted.  The Avro decoding plans are long, so use the JVM's limit.
+CODEGEN_METHOD_LIMIT = "8000"
+
+
+def tune_for_decoding(spark: SparkSession) -> None:
+    """Keep generated decode code within what the JIT compiles (unless already lowered)."""
+    current = spark.conf.get("spark.sql.codegen.hugeMethodLimit", "65535")
+    if int(current) > int(CODEGEN_METHOD_LIMIT):
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", CODEGEN_METHOD_LIMIT)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it has fewer splits than cores.
+
+    Decoding costs CPU per row, so a topic file that is a single split would
+    decode in one task.  Large inputs already have more splits than cores and
+    are left alone (no shuffle).
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

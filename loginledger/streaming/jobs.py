@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loginledger.functions import jsontext as jt
 from loginledger.model import VALUE_SUBJECT
 from loginledger.operators.logins import avro_decoded, json_parsed, with_event_month
+from loginledger.session import tune_for_decoding
 from loginledger.sources.registry import SchemaRegistry
 from loginledger.sources.topics import stream_kafka, stream_topic
 from loginledger.streaming import serving_table as st
@@ -59,6 +60,7 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
 
 def avro_logins_stream(spark: SparkSession, source: StreamSource, registry: SchemaRegistry) -> DataFrame:
     """Decoded login stream; registry schemas are resolved once, before the query starts."""
+    tune_for_decoding(spark)
     return avro_decoded(source.open(spark), registry)
 
 
@@ -100,7 +102,10 @@ def monthly_distinct_users(spark: SparkSession, source: StreamSource, registry_t
 
 DECODED_COLUMNS = ["partition", "offset", "broker_time", "schema_version", "user_id", "timestamp",
                    "browser_info", "country"]
-QUARANTINE_COLUMNS = ["partition", "offset", "broker_time", "value", F.col("decode_error").alias("reason")]
+
+
+def _quarantine_columns():
+    return ["partition", "offset", "broker_time", "value", F.col("decode_error").alias("reason")]
 
 
 def decoded_records(spark: SparkSession, source: StreamSource, registry_table: DataFrame, target: str,
@@ -108,13 +113,15 @@ def decoded_records(spark: SparkSession, source: StreamSource, registry_table: D
     """Append decoded login records to ``target`` and undecodable messages to ``quarantine``."""
     registry = SchemaRegistry.from_table(registry_table, [VALUE_SUBJECT])
     rows = avro_logins_stream(spark, source, registry).withColumn("ok", F.col("decode_error").isNull())
-    sink = st.AppendSink(target, quarantine, "ok", DECODED_COLUMNS, QUARANTINE_COLUMNS)
+    sink = st.AppendSink(target, quarantine, "ok", DECODED_COLUMNS, _quarantine_columns())
     return _finish(_start(rows, sink, checkpoint, "append", available_now, None), available_now)
 
 
 JSON_RECORD_COLUMNS = ["partition", "offset", "user_id", "browser_info", "event_time"]
-JSON_QUARANTINE_COLUMNS = ["partition", "offset", "broker_time",
-                           F.make_valid_utf8(F.col("value").cast("string")).alias("value")]
+
+
+def _json_quarantine_columns():
+    return ["partition", "offset", "broker_time", F.make_valid_utf8(F.col("value").cast("string")).alias("value")]
 
 
 def json_records(spark: SparkSession, source: StreamSource, target: str, quarantine: str,
@@ -123,7 +130,7 @@ def json_records(spark: SparkSession, source: StreamSource, target: str, quarant
     rows = (json_parsed(source.open(spark))
             .withColumn("event_time", jt.written_instant(F.col("ts_text")))
             .withColumn("ok", F.col("event_time").isNotNull()))
-    sink = st.AppendSink(target, quarantine, "ok", JSON_RECORD_COLUMNS, JSON_QUARANTINE_COLUMNS)
+    sink = st.AppendSink(target, quarantine, "ok", JSON_RECORD_COLUMNS, _json_quarantine_columns())
     return _finish(_start(rows, sink, checkpoint, "append", available_now, None), available_now)
 
 
