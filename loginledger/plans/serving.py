@@ -18,6 +18,15 @@ from loginledger.session import scratch_path
 from loginledger.streaming import serving_table as st
 
 
+# Reference SQL (DuckDB dialect): current document per month of the write log.
+CURRENT_DOCUMENTS_SQL = """
+SELECT month, total_logins, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY batch_id DESC, written_at DESC,
+                                                         total_logins DESC) AS rn
+  FROM served_counts)
+WHERE rn = 1
+"""
+
 def serving_current_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Current document of every month, written out as a compacted table."""
     current = st.current_documents(tables.served(spark, folder), ["month"])
@@ -33,11 +42,36 @@ def report_year(current: DataFrame, year: int) -> DataFrame:
         "position", "month", "total_logins")
 
 
+# Reference SQL (DuckDB dialect): the 2022 report behind the monthly chart.
+MONTHLY_REPORT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS position, month, total_logins FROM (
+  SELECT month, total_logins, row_number() OVER (PARTITION BY month ORDER BY batch_id DESC, written_at DESC,
+                                                                       total_logins DESC) AS rn
+  FROM served_counts WHERE regexp_matches(month, '^2022-[0-9]{2}$'))
+WHERE rn = 1
+"""
+
 def monthly_login_report(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
     """The data behind the monthly bar chart: served total of each month of ``year``."""
     return report_year(st.current_documents(tables.served(spark, folder), ["month"]), year)
 
 
+# Reference SQL (DuckDB dialect): how late data revised each served month.
+REVISION_HISTORY_SQL = """
+WITH log AS (SELECT DISTINCT * FROM served_counts),
+ranked AS (
+  SELECT month, total_logins, batch_id,
+         row_number() OVER (PARTITION BY month ORDER BY batch_id, written_at, total_logins) AS first_rn,
+         row_number() OVER (PARTITION BY month ORDER BY batch_id DESC, written_at DESC, total_logins DESC) AS last_rn
+  FROM log)
+SELECT month,
+       max(total_logins) FILTER (WHERE first_rn = 1) AS first_total,
+       max(total_logins) FILTER (WHERE last_rn = 1) AS current_total,
+       count(DISTINCT batch_id) - 1 AS revisions,
+       max(total_logins) FILTER (WHERE last_rn = 1) - max(total_logins) FILTER (WHERE first_rn = 1) AS growth
+FROM ranked GROUP BY month
+"""
+
 def served_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: first and current served total, number of rewrites, and growth from late data."""
     log = tables.served(spark, folder).dropDuplicates()

@@ -50,6 +50,14 @@ def implausible_event_times(spark: SparkSession, folder: str, skew: int = 300,
             .select("partition", "offset", "user_id", "timestamp", "lag", "reason"))
 
 
+# Reference SQL (DuckDB dialect) for the producer-retry report.
+RETRY_DUPLICATES_SQL = """
+SELECT key, value, count(DISTINCT (partition, "offset")) AS copies,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM avro_messages WHERE value IS NOT NULL
+GROUP BY key, value HAVING count(DISTINCT (partition, "offset")) >= 2
+"""
+
 def retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Identical key and value bytes stored at two or more positions (producer retries)."""
     rows = tables.avro_topic(spark, folder).where(F.col("value").isNotNull())
@@ -60,12 +68,27 @@ def retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+# Reference SQL (DuckDB dialect) for positions read more than once.
+REREAD_ROWS_SQL = """
+SELECT partition, "offset", count(*) AS copies FROM avro_messages
+GROUP BY partition, "offset" HAVING count(*) > 1
+"""
+
 def reread_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Topic positions that occur in more than one row (overlapping dumps)."""
     return (tables.avro_topic(spark, folder).groupBy("partition", "offset")
             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
 
 
+# Reference SQL (DuckDB dialect) for the per-partition summary.
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT partition, count(*) AS rows, count(DISTINCT "offset") AS positions,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_time, max("timestamp") AS last_time,
+       count(key) AS keyed, count(*) FILTER (WHERE value IS NULL) AS tombstones
+FROM avro_messages GROUP BY partition
+"""
+
 def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
     rows = tables.avro_topic(spark, folder)
     return rows.groupBy("partition").agg(
@@ -84,6 +107,14 @@ def key_partition_consistency(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("consistent", F.col("partitions") == 1))
 
 
+# Reference SQL (DuckDB dialect) for the compacted topic.
+LATEST_MESSAGE_PER_KEY_SQL = """
+SELECT key, partition, "offset", value FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn
+  FROM avro_messages WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
 def latest_message_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Compacted topic: newest message per key bytes, keys whose newest message is a tombstone removed."""
     rows = tables.avro_topic(spark, folder).where(F.col("key").isNotNull())
@@ -99,6 +130,12 @@ def topic_replay_from_offsets(spark: SparkSession, folder: str,
     return replay_from_offsets(tables.avro_topic(spark, folder), starts or {})
 
 
+# Reference SQL (DuckDB dialect) for messages with both key and value.
+COMPLETE_MESSAGES_SQL = """
+SELECT key, value, topic, partition, "offset", "timestamp", timestampType
+FROM avro_messages WHERE key IS NOT NULL AND value IS NOT NULL
+"""
+
 def complete_avro_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages with both a key and a value, as a polling consumer keeps them."""
     rows = tables.avro_topic(spark, folder)
