@@ -18,8 +18,9 @@ from loginledger.streaming import jobs
 from loginledger.streaming import serving_table as st
 
 
-def _source(folder: str, name: str) -> jobs.StreamSource:
-    return jobs.StreamSource(path=table_path(folder, name))
+def _source(spark: SparkSession, folder: str, name: str) -> jobs.StreamSource:
+    """A topic dump is one file, so its micro-batch is spread over the cores before decoding."""
+    return jobs.StreamSource(path=table_path(folder, name), spread_partitions=spark.sparkContext.defaultParallelism)
 
 
 def run_monthly(spark: SparkSession, source: jobs.StreamSource, registry_table: DataFrame | None,
@@ -35,7 +36,7 @@ def run_monthly(spark: SparkSession, source: jobs.StreamSource, registry_table:
 def avro_topic_monthly_counts(spark: SparkSession, folder: str, target: str | None = None,
                               checkpoint: str | None = None) -> DataFrame:
     """Main job: Avro topic -> decode by writer schema -> running monthly counts -> upsert by month."""
-    return run_monthly(spark, _source(folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
+    return run_monthly(spark, _source(spark, folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
                        target or scratch_path(spark, "avro-monthly"),
                        checkpoint or scratch_path(spark, "avro-monthly-checkpoint"))
 
@@ -43,19 +44,19 @@ def avro_topic_monthly_counts(spark: SparkSession, folder: str, target: str | No
 def json_topic_monthly_counts(spark: SparkSession, folder: str, target: str | None = None,
                               checkpoint: str | None = None) -> DataFrame:
     """JSON topic -> parse -> running counts per written month (NULL month included) -> upsert."""
-    return run_monthly(spark, _source(folder, tables.JSON_MESSAGES), None,
+    return run_monthly(spark, _source(spark, folder, tables.JSON_MESSAGES), None,
                        target or scratch_path(spark, "json-monthly"),
                        checkpoint or scratch_path(spark, "json-monthly-checkpoint"), fmt="json")
 
 
 def stream_monthly_country_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return run_monthly(spark, _source(folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
+    return run_monthly(spark, _source(spark, folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
                        scratch_path(spark, "country-monthly"), scratch_path(spark, "country-monthly-checkpoint"),
                        keys=("month", "country"))
 
 
 def stream_exactly_once_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return run_monthly(spark, _source(folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
+    return run_monthly(spark, _source(spark, folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
                        scratch_path(spark, "positions-monthly"),
                        scratch_path(spark, "positions-monthly-checkpoint"), distinct_positions=True)
 
@@ -63,7 +64,7 @@ def stream_exactly_once_monthly_counts(spark: SparkSession, folder: str) -> Data
 def stream_distinct_users_per_month(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     target = scratch_path(spark, "users-monthly")
-    jobs.monthly_distinct_users(spark, _source(folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
+    jobs.monthly_distinct_users(spark, _source(spark, folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
                                 target, scratch_path(spark, "users-monthly-checkpoint"))
     return st.read_current(spark, target, ["month"]).select("month", F.col("total_logins").alias("users"))
 
@@ -72,7 +73,7 @@ def stream_decoded_logins(spark: SparkSession, folder: str) -> DataFrame:
     """Continuously decode the Avro topic into an append-only table; bad messages go to a quarantine table."""
     use_utc(spark)
     target, quarantine = scratch_path(spark, "decoded-logins"), scratch_path(spark, "decoded-quarantine")
-    jobs.decoded_records(spark, _source(folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
+    jobs.decoded_records(spark, _source(spark, folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
                          target, quarantine, scratch_path(spark, "decoded-checkpoint"))
     return jobs.read_appended(spark, target).select(*jobs.DECODED_COLUMNS)
 
@@ -80,7 +81,7 @@ def stream_decoded_logins(spark: SparkSession, folder: str) -> DataFrame:
 def stream_json_logins(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     target, quarantine = scratch_path(spark, "json-logins"), scratch_path(spark, "json-quarantine")
-    jobs.json_records(spark, _source(folder, tables.JSON_MESSAGES), target, quarantine,
+    jobs.json_records(spark, _source(spark, folder, tables.JSON_MESSAGES), target, quarantine,
                       scratch_path(spark, "json-logins-checkpoint"))
     return jobs.read_appended(spark, target).select(*jobs.JSON_RECORD_COLUMNS)
 
