@@ -9,7 +9,7 @@ from loginledger.plans import tables
 from loginledger.sources.registry import latest_schemas
 
 
-# Reference SQL (DuckDB dialect): latest registered version per subject.
+# Result stated in SQL (DuckDB dialect): latest registered version per subject.
 LATEST_SCHEMAS_SQL = """
 SELECT subject, version, CAST(schema_id AS BIGINT) AS schema_id, schema FROM (
   SELECT *, row_number() OVER (PARTITION BY subject ORDER BY version DESC) AS rn FROM registered_schemas)

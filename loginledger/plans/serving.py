@@ -18,7 +18,7 @@ from loginledger.session import scratch_path
 from loginledger.streaming import serving_table as st
 
 
-# Reference SQL (DuckDB dialect): current document per month of the write log.
+# Result stated in SQL (DuckDB dialect): current document per month of the write log.
 CURRENT_DOCUMENTS_SQL = """
 SELECT month, total_logins, batch_id FROM (
   SELECT *, row_number() OVER (PARTITION BY month ORDER BY batch_id DESC, written_at DESC,
@@ -42,7 +42,7 @@ def report_year(current: DataFrame, year: int) -> DataFrame:
         "position", "month", "total_logins")
 
 
-# Reference SQL (DuckDB dialect): the 2022 report behind the monthly chart.
+# Result stated in SQL (DuckDB dialect): the 2022 report behind the monthly chart.
 MONTHLY_REPORT_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS position, month, total_logins FROM (
   SELECT month, total_logins, row_number() OVER (PARTITION BY month ORDER BY batch_id DESC, written_at DESC,
@@ -56,7 +56,7 @@ def monthly_login_report(spark: SparkSession, folder: str, year: int = 2022) ->
     return report_year(st.current_documents(tables.served(spark, folder), ["month"]), year)
 
 
-# Reference SQL (DuckDB dialect): how late data revised each served month.
+# Result stated in SQL (DuckDB dialect): how late data revised each served month.
 REVISION_HISTORY_SQL = """
 WITH log AS (SELECT DISTINCT * FROM served_counts),
 ranked AS (

@@ -50,7 +50,7 @@ def implausible_event_times(spark: SparkSession, folder: str, skew: int = 300,
             .select("partition", "offset", "user_id", "timestamp", "lag", "reason"))
 
 
-# Reference SQL (DuckDB dialect) for the producer-retry report.
+# Result stated in SQL (DuckDB dialect) for the producer-retry report.
 RETRY_DUPLICATES_SQL = """
 SELECT key, value, count(DISTINCT (partition, "offset")) AS copies,
        min("offset") AS first_offset, max("offset") AS last_offset
@@ -68,7 +68,7 @@ def retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-# Reference SQL (DuckDB dialect) for positions read more than once.
+# Result stated in SQL (DuckDB dialect) for positions read more than once.
 REREAD_ROWS_SQL = """
 SELECT partition, "offset", count(*) AS copies FROM avro_messages
 GROUP BY partition, "offset" HAVING count(*) > 1
@@ -80,7 +80,7 @@ def reread_rows(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
 
 
-# Reference SQL (DuckDB dialect) for the per-partition summary.
+# Result stated in SQL (DuckDB dialect) for the per-partition summary.
 PARTITION_OFFSET_SUMMARY_SQL = """
 SELECT partition, count(*) AS rows, count(DISTINCT "offset") AS positions,
        min("offset") AS min_offset, max("offset") AS max_offset,
@@ -107,7 +107,7 @@ def key_partition_consistency(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("consistent", F.col("partitions") == 1))
 
 
-# Reference SQL (DuckDB dialect) for the compacted topic.
+# Result stated in SQL (DuckDB dialect) for the compacted topic.
 LATEST_MESSAGE_PER_KEY_SQL = """
 SELECT key, partition, "offset", value FROM (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn
@@ -130,7 +130,7 @@ def topic_replay_from_offsets(spark: SparkSession, folder: str,
     return replay_from_offsets(tables.avro_topic(spark, folder), starts or {})
 
 
-# Reference SQL (DuckDB dialect) for messages with both key and value.
+# Result stated in SQL (DuckDB dialect) for messages with both key and value.
 COMPLETE_MESSAGES_SQL = """
 SELECT key, value, topic, partition, "offset", "timestamp", timestampType
 FROM avro_messages WHERE key IS NOT NULL AND value IS NOT NULL

@@ -40,7 +40,7 @@ def _rows(rows):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, sf, name, job, sql):
+def test_job_matches_sql_statement(spark, data_dir, sf, name, job, sql):
     folder = f"{data_dir}/{sf}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
