@@ -73,6 +73,11 @@ def decode_framed(df: DataFrame, column: str, writers: dict[int, tuple[int, Reco
     column per reader field, named ``<field_prefix><field>``; field columns
     are NULL on rows that do not decode.
     """
+    # Carry the other columns through the decoding steps as one struct, so each
+    # generated step handles two inputs instead of the whole envelope.
+    envelope = f"{_TMP}env"
+    carried = [c for c in df.columns if c != column]
+    df = df.select(F.struct(*[F.col(c) for c in carried]).alias(envelope), column)
     value = F.col(column)
     length = F.length(value)
     sid_col = f"{_TMP}sid"
@@ -177,7 +182,8 @@ def decode_framed(df: DataFrame, column: str, writers: dict[int, tuple[int, Reco
         out[f"{status_prefix}defaulted"] = F.when(good, dflt) if dflt is not None else F.lit(None).cast("array<string>")
     df = df.withColumns(out)
     produced = [status] + list(out)
-    return _behind_generator(df, [c for c in df.columns if c not in produced and not c.startswith(_TMP)], produced)
+    df = _behind_generator(df, [envelope, column], produced)
+    return df.select(*[F.col(f"{envelope}.{c}").alias(c) for c in carried], column, *produced)
 
 
 def _behind_generator(df: DataFrame, passthrough: list[str], produced: list[str]) -> DataFrame:
