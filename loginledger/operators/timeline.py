@@ -25,8 +25,13 @@ DAY_SECONDS = 86400
 
 def per_second(logins: DataFrame, user: str = "user_id", ts: str = "timestamp",
                extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (user, second[, extra]) with the number of logins ``n``."""
-    return logins.groupBy(user, ts, *extra).agg(F.count(F.lit(1)).alias("n"))
+    """One row per (user, second[, extra]) with the number of logins ``n``.
+
+    Input that already carries a count column ``n`` (a finer pre-aggregation)
+    is summed instead of counted.
+    """
+    weight = F.sum("n") if "n" in logins.columns else F.count(F.lit(1))
+    return logins.groupBy(user, ts, *extra).agg(weight.cast("long").alias("n"))
 
 
 def with_halo_buckets(df: DataFrame, ts: str, width: int, before: int, after: int) -> DataFrame:

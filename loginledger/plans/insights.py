@@ -18,6 +18,7 @@ from loginledger.operators import counting as cnt
 from loginledger.operators import timeline as tl
 from loginledger.plans import tables
 from loginledger.plans.monthly import monthly_counts
+from loginledger.session import checkpoint_root
 
 
 def _month_index(month):
@@ -79,28 +80,33 @@ def login_anomaly_detection(spark: SparkSession, folder: str, threshold: float =
 
 
 def user_features(logins: DataFrame) -> DataFrame:
-    """Per-user behaviour features used for scoring and clustering."""
+    """Per-user behaviour features used for scoring and clustering.
+
+    Logins are first reduced to counts per (user, second, country, browser)
+    and checkpointed, so the topic is decoded once and every feature below
+    reads that smaller table.
+    """
+    checkpoint_root(logins.sparkSession)
+    fine = tl.per_second(logins, extra=("country", "browser_info")).checkpoint()
     hour = F.hour(et.epoch_to_timestamp(F.col("timestamp")))
-    base = logins.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("logins"),
-        F.count(F.when(F.length("browser_info") > 100, F.lit(1))).alias("long_browser"),
-        F.count(F.when(hour < 6, F.lit(1))).alias("night"),
-        F.count(F.when((hour >= 6) & (hour < 12), F.lit(1))).alias("morning"),
-        F.count(F.when((hour >= 12) & (hour < 18), F.lit(1))).alias("afternoon"),
-        F.min("timestamp").alias("first_login"), F.max("timestamp").alias("last_login"))
-    countries = cnt.distinct_count_by(logins.where(F.col("country") != DEFAULT_COUNTRY), "user_id", "country",
-                                      "countries")
-    browsers = cnt.distinct_count_by(logins, "user_id", "browser_info", "browsers")
-    dense = tl.densest_span(logins, 60).select("user_id", F.col("max_per_span").alias("max_per_minute"))
-    hops = (tl.mixed_neighbourhood(logins.where(F.col("country") != DEFAULT_COUNTRY), "country", 3600)
+    n = F.col("n")
+    base = fine.groupBy("user_id").agg(
+        F.sum(n).alias("logins"),
+        F.sum(F.when(F.length("browser_info") > 100, n).otherwise(0)).alias("long_browser"),
+        F.sum(F.when(hour < 6, n).otherwise(0)).alias("night"),
+        F.sum(F.when((hour >= 6) & (hour < 12), n).otherwise(0)).alias("morning"),
+        F.sum(F.when((hour >= 12) & (hour < 18), n).otherwise(0)).alias("afternoon"),
+        F.min("timestamp").alias("first_login"), F.max("timestamp").alias("last_login"),
+        F.count_distinct(F.when(F.col("country") != DEFAULT_COUNTRY, F.col("country"))).alias("countries"),
+        F.count_distinct("browser_info").alias("browsers"))
+    dense = tl.densest_span(fine, 60).select("user_id", F.col("max_per_span").alias("max_per_minute"))
+    hops = (tl.mixed_neighbourhood(fine.where(F.col("country") != DEFAULT_COUNTRY), "country", 3600)
             .groupBy("user_id").agg((F.sum(F.when(F.col("mixed"), F.col("n")).otherwise(0)) / F.sum("n"))
                                     .alias("hop_share")))
     days = F.greatest(F.lit(1.0), (F.col("last_login") - F.col("first_login")) / 86400.0)
-    return (base.join(countries, "user_id", "left").join(browsers, "user_id", "left")
-            .join(dense, "user_id", "left").join(hops, "user_id", "left")
-            .select("user_id", "logins", F.coalesce("countries", F.lit(0)).alias("countries"),
-                    F.coalesce("browsers", F.lit(0)).alias("browsers"), "max_per_minute",
-                    F.coalesce("hop_share", F.lit(0.0)).alias("hop_share"),
+    return (base.join(dense, "user_id", "left").join(hops, "user_id", "left")
+            .select("user_id", F.col("logins").cast("long").alias("logins"), "countries", "browsers",
+                    "max_per_minute", F.coalesce("hop_share", F.lit(0.0)).alias("hop_share"),
                     (F.col("long_browser") / F.col("logins")).alias("long_browser_share"),
                     (F.col("logins") / days).alias("logins_per_day"),
                     (F.col("night") / F.col("logins")).alias("night_share"),

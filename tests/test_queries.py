@@ -143,3 +143,20 @@ def test_upsert_keeps_untouched_months(spark, folder, logins):
         else:
             assert r.source == "kept"
     assert None in {r.month for r in rows}
+
+
+def test_published_avro_decodes_back_to_the_outbox(spark, folder):
+    from loginledger.operators.logins import avro_decoded
+    from loginledger.plans import tables
+    published = outbox.publish_outbox_avro(spark, folder)
+    envelope = published.selectExpr("key", "value", "'t' AS topic", "partition", "seq AS offset",
+                                    "CAST(NULL AS TIMESTAMP) AS timestamp", "0 AS timestampType")
+    back = avro_decoded(envelope, tables.registry(spark, folder))
+    rows = {r.offset: (r.user_id, r.timestamp, r.browser_info, r.country, r.decode_error) for r in back.collect()}
+    source = {r["seq"]: (r["user_id"], r["timestamp"], r["browser_info"], r["country"], None)
+              for r in pq.read_table(f"{folder}/login_outbox.parquet").to_pylist()}
+    assert rows == source
+    partitions = collections.defaultdict(set)
+    for r in published.select("key", "partition").collect():
+        partitions[r.key].add(r.partition)
+    assert all(len(p) == 1 for p in partitions.values())
