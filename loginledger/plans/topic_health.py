@@ -142,6 +142,13 @@ def complete_avro_messages(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(*ENVELOPE_COLUMNS)
 
 
+# Result stated in SQL (DuckDB dialect): frame header fields and body of each value.
+UNFRAME_VALUES_SQL = """
+SELECT partition, "offset", CAST(('0x' || substr(hex(value), 1, 2)) AS INTEGER) AS magic,
+       CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT) AS schema_id, unhex(substr(hex(value), 11)) AS body
+FROM avro_messages WHERE octet_length(value) >= 5
+"""
+
 def unframe_avro_values(spark: SparkSession, folder: str) -> DataFrame:
     """Magic byte, schema id and body of every value at least five bytes long, unchecked."""
     rows = tables.avro_topic(spark, folder).where(F.length("value") >= 5)
@@ -150,6 +157,16 @@ def unframe_avro_values(spark: SparkSession, folder: str) -> DataFrame:
                        av.frame_schema_id(v).alias("schema_id"), av.frame_body(v).alias("body"))
 
 
+# Result stated in SQL (DuckDB dialect): messages per schema id named in the frame.
+MESSAGES_PER_SCHEMA_SQL = """
+WITH framed AS (
+  SELECT CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT) AS schema_id FROM avro_messages
+  WHERE octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00')
+SELECT f.schema_id, r.subject, r.version, count(*) AS messages
+FROM framed f LEFT JOIN registered_schemas r ON CAST(r.schema_id AS BIGINT) = f.schema_id
+GROUP BY f.schema_id, r.subject, r.version
+"""
+
 def messages_per_writer_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per schema id in their frames, with the registry subject and version of the id."""
     v = F.col("value")

@@ -14,6 +14,8 @@ CASES = [
     ("partition_offset_summary", topic_health.partition_offset_summary, topic_health.PARTITION_OFFSET_SUMMARY_SQL),
     ("latest_message_per_key", topic_health.latest_message_per_key, topic_health.LATEST_MESSAGE_PER_KEY_SQL),
     ("complete_avro_messages", topic_health.complete_avro_messages, topic_health.COMPLETE_MESSAGES_SQL),
+    ("unframe_avro_values", topic_health.unframe_avro_values, topic_health.UNFRAME_VALUES_SQL),
+    ("messages_per_writer_schema", topic_health.messages_per_writer_schema, topic_health.MESSAGES_PER_SCHEMA_SQL),
     ("serving_current_documents", serving.serving_current_documents, serving.CURRENT_DOCUMENTS_SQL),
     ("monthly_login_report", serving.monthly_login_report, serving.MONTHLY_REPORT_SQL),
     ("served_revision_history", serving.served_revision_history, serving.REVISION_HISTORY_SQL),
