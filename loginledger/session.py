@@ -66,11 +66,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     decode in one task.  Large inputs already have more splits than cores and
     are left alone (no shuffle).
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+    if df.isStreaming:
         return df
-    return df.repartition(target)
+    target = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df if splits >= target else df.repartition(target)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -90,7 +93,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_DIR_CONF} to a shared folder before running streaming jobs")
     root = tempfile.mkdtemp(prefix="loginledger-")
     sc.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_DIR_CONF, root)
+    try:
+        spark.conf.set(CHECKPOINT_DIR_CONF, root)
+    except Exception:
+        # Some deployments refuse runtime changes to core settings; the
+        # context's checkpoint dir, set above, is then what later calls find.
+        pass
     return root
 
 
