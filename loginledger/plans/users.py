@@ -7,7 +7,7 @@ bucketed operators in ``operators.timeline`` so no user lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginledger.functions import eventtime as et
@@ -115,9 +115,17 @@ def login_sessions(spark: SparkSession, folder: str, gap: int = 1800) -> DataFra
 
 
 def browser_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each browser text among a country's logins.
+
+    Country totals are a second aggregate joined back on the country, rather
+    than a window per country, so a busy country's many browser texts do not
+    meet in one task.
+    """
     pairs = cnt.count_by(tables.logins(spark, folder), ["country", "browser_info"], "logins")
-    per_country = Window.partitionBy("country")
-    return pairs.withColumn("share", (F.col("logins") / F.sum("logins").over(per_country)).cast("double"))
+    totals = pairs.groupBy("country").agg(F.sum("logins").alias("country_logins"))
+    return (pairs.join(totals, "country")
+            .select("country", "browser_info", "logins",
+                    (F.col("logins") / F.col("country_logins")).cast("double").alias("share")))
 
 
 def first_seen_country_per_user(spark: SparkSession, folder: str) -> DataFrame:
