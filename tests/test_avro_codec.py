@@ -130,3 +130,23 @@ def test_round_trip_of_encoded_records(spark):
     back = avro_decoded(msgs, reg).select("user_id", "timestamp", "browser_info", "country", "decode_error").collect()
     assert sorted(tuple(r)[:4] for r in back) == sorted(data)
     assert all(r.decode_error is None for r in back)
+
+
+def _write_tables(spark, folder, values):
+    spark.createDataFrame(envelope_rows(values), ENVELOPE_SCHEMA).write.parquet(f"{folder}/avro_messages.parquet")
+    registry_df(spark).write.parquet(f"{folder}/registered_schemas.parquet")
+
+
+def test_strict_latest_decoding_fails_the_job_on_a_bad_value(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.errors.exceptions.captured import CapturedException
+
+    from loginledger.plans import topic_health
+    clean = [frame(5, body(7, 1647302400, "edge", "US")), None, frame(99, body(1, 2, "x", "y"))]
+    _write_tables(spark, scratch + "/clean", clean)
+    rows = topic_health.decode_avro_latest_strict(spark, scratch + "/clean").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 2, "x", "y"), (7, 1647302400, "edge", "US")]
+    _write_tables(spark, scratch + "/dirty", clean + [frame(2, body(7, 1647302400, "edge"))])
+    with pytest.raises((CapturedException, PySparkException)):
+        topic_health.decode_avro_latest_strict(spark, scratch + "/dirty").collect()
