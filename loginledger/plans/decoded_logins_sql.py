@@ -148,3 +148,22 @@ BROKER_MONTH_SQL = DECODED_LOGINS_SQL + (
     "(SELECT strftime(\"timestamp\", '%Y-%m') AS month, count(*) AS messages FROM avro_messages GROUP BY 1) a "
     "LEFT JOIN (SELECT strftime(broker_time, '%Y-%m') AS month, count(*) AS decoded FROM logins GROUP BY 1) d "
     "USING (month)")
+
+_OUTBOX_MONTH = "strftime(make_timestamp(\"timestamp\" * 1000000), '%Y-%m')"
+UNDELIVERED_SQL = DECODED_LOGINS_SQL + (
+    "SELECT seq, user_id, \"timestamp\", created_at FROM login_outbox o WHERE NOT EXISTS ("
+    "SELECT 1 FROM logins l WHERE l.user_id = o.user_id AND l.\"timestamp\" = o.\"timestamp\" "
+    "AND l.browser_info = o.browser_info AND l.country = o.country)")
+RECONCILE_SQL = DECODED_LOGINS_SQL + (
+    f", sent AS (SELECT {_OUTBOX_MONTH} AS month, count(*) AS sent FROM login_outbox GROUP BY 1), "
+    "got AS (SELECT month, count(*) AS received FROM logins GROUP BY 1) "
+    "SELECT month, coalesce(sent, 0) AS sent, coalesce(received, 0) AS received, "
+    "coalesce(received, 0) - coalesce(sent, 0) AS difference FROM sent FULL JOIN got USING (month)")
+DELIVERY_AUDIT_SQL = DECODED_LOGINS_SQL + (
+    ", s AS (SELECT user_id, \"timestamp\", browser_info, country, count(*) AS sent FROM login_outbox GROUP BY ALL), "
+    "r AS (SELECT user_id, \"timestamp\", browser_info, country, count(*) AS received FROM logins GROUP BY ALL), "
+    "b AS (SELECT coalesce(sent, 0) AS sent, coalesce(received, 0) AS received "
+    "FROM s FULL JOIN r USING (user_id, \"timestamp\", browser_info, country)) "
+    "SELECT 'delivered' AS status, CAST(sum(least(sent, received)) AS BIGINT) AS count_rows FROM b "
+    "UNION ALL SELECT 'missing', CAST(sum(sent - least(sent, received)) AS BIGINT) FROM b "
+    "UNION ALL SELECT 'unexpected', CAST(sum(received - least(sent, received)) AS BIGINT) FROM b")
