@@ -167,3 +167,26 @@ DELIVERY_AUDIT_SQL = DECODED_LOGINS_SQL + (
     "SELECT 'delivered' AS status, CAST(sum(least(sent, received)) AS BIGINT) AS count_rows FROM b "
     "UNION ALL SELECT 'missing', CAST(sum(sent - least(sent, received)) AS BIGINT) FROM b "
     "UNION ALL SELECT 'unexpected', CAST(sum(received - least(sent, received)) AS BIGINT) FROM b")
+
+CROSS_MONTH_SQL = DECODED_LOGINS_SQL + (
+    "SELECT month, count(*) AS logins, count(*) FILTER (WHERE strftime(broker_time, '%Y-%m') > month) "
+    "AS arrived_later, count(*) FILTER (WHERE strftime(broker_time, '%Y-%m') > month) / count(*) AS share "
+    "FROM logins GROUP BY month")
+FIRST_COUNTRY_SQL = DECODED_LOGINS_SQL + (
+    "SELECT user_id, arg_min(country, (\"timestamp\", country)) AS country, min(\"timestamp\") AS first_login "
+    "FROM logins WHERE country <> 'null' GROUP BY user_id")
+TOP_USERS_SQL = DECODED_LOGINS_SQL + (
+    "SELECT CAST(row_number() OVER (ORDER BY logins DESC, user_id) AS INTEGER) AS position, user_id, logins "
+    "FROM (SELECT user_id, count(*) AS logins FROM logins GROUP BY user_id) ORDER BY logins DESC, user_id LIMIT 10")
+BUSIEST_MONTHS_SQL = DECODED_LOGINS_SQL + (
+    "SELECT CAST(row_number() OVER (ORDER BY total_logins DESC, month) AS INTEGER) AS position, month, total_logins "
+    "FROM (SELECT month, count(*) AS total_logins FROM logins GROUP BY month) "
+    "ORDER BY total_logins DESC, month LIMIT 12")
+CUMULATIVE_SQL = DECODED_LOGINS_SQL + (
+    "SELECT month, total_logins, CAST(sum(total_logins) OVER (ORDER BY month) AS BIGINT) AS cumulative_logins "
+    "FROM (SELECT month, count(*) AS total_logins FROM logins GROUP BY month)")
+IMPLAUSIBLE_SQL = DECODED_LOGINS_SQL + (
+    "SELECT partition, \"offset\", user_id, \"timestamp\", lag, "
+    "CASE WHEN \"timestamp\" < 946684800 THEN 'before_floor' ELSE 'ahead_of_broker' END AS reason "
+    "FROM (SELECT *, CAST(floor(epoch(broker_time)) AS BIGINT) - \"timestamp\" AS lag FROM logins) "
+    "WHERE \"timestamp\" < 946684800 OR lag < -300")
