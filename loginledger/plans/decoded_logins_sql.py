@@ -190,3 +190,27 @@ IMPLAUSIBLE_SQL = DECODED_LOGINS_SQL + (
     "CASE WHEN \"timestamp\" < 946684800 THEN 'before_floor' ELSE 'ahead_of_broker' END AS reason "
     "FROM (SELECT *, CAST(floor(epoch(broker_time)) AS BIGINT) - \"timestamp\" AS lag FROM logins) "
     "WHERE \"timestamp\" < 946684800 OR lag < -300")
+
+_DAY = "CAST(make_timestamp(\"timestamp\" * 1000000) AS DATE)"
+DAILY_ACTIVE_SQL = DECODED_LOGINS_SQL + f"SELECT {_DAY} AS day, count(DISTINCT user_id) AS users FROM logins GROUP BY 1"
+ROLLING_7DAY_SQL = DECODED_LOGINS_SQL + (
+    f", d AS (SELECT {_DAY} AS day, count(*) AS total_logins FROM logins GROUP BY 1) "
+    "SELECT a.day, a.total_logins, CAST(sum(b.total_logins) AS BIGINT) AS last_7_days FROM d a JOIN d b "
+    "ON b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day GROUP BY a.day, a.total_logins")
+MONTH_OVER_MONTH_SQL = DECODED_LOGINS_SQL + (
+    ", c AS (SELECT month, count(*) AS total_logins FROM logins GROUP BY month) "
+    "SELECT a.month, a.total_logins, coalesce(b.total_logins, 0) AS previous_logins, "
+    "a.total_logins - coalesce(b.total_logins, 0) AS change, "
+    "CASE WHEN coalesce(b.total_logins, 0) = 0 THEN NULL "
+    "ELSE 100.0 * (a.total_logins - b.total_logins) / b.total_logins END AS change_pct "
+    "FROM c a LEFT JOIN c b ON b.month = strftime(CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')")
+DEFAULT_COUNTRY_SQL = DECODED_LOGINS_SQL + (
+    "SELECT month, count(*) AS logins, count(*) FILTER (WHERE schema_version = 1) AS defaulted, "
+    "count(*) FILTER (WHERE schema_version = 1) / count(*) AS share FROM logins GROUP BY month")
+MULTIPLE_BROWSERS_SQL = DECODED_LOGINS_SQL + (
+    "SELECT user_id, count(DISTINCT browser_info) AS browsers, count(*) AS logins FROM logins GROUP BY user_id "
+    "HAVING count(DISTINCT browser_info) >= 2")
+DENSE_MONTHS_SQL = DECODED_LOGINS_SQL + (
+    ", months AS (SELECT printf('2022-%02d', m) AS month FROM range(1, 13) t(m)) "
+    "SELECT months.month, count(logins.month) AS total_logins FROM months LEFT JOIN logins USING (month) "
+    "GROUP BY months.month")
