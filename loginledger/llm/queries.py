@@ -12,11 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginledger.llm import byte_bpe, exact_dedup, packing, secret_scan, token_files, toxicity
+from loginledger.llm import byte_bpe, exact_dedup, packing, secret_scan, shingle_join, token_files, toxicity
 from loginledger.llm.storage import read_table
 from loginledger.session import scratch_path
 
 TEXT = F.coalesce(F.col("text"), F.lit(""))
+#: A fifth of the labels is kept from learning, by document id.
+HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~HELD_OUT)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,11 +37,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids is held out from learning."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, folder, "documents")
-    model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    model = toxicity.train(docs, training_labels(spark, folder))
     return toxicity.score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of near duplicates, by the Jaccard index of five-word shingles."""
+    return shingle_join.link_similar(read_table(spark, folder, "documents"))
 
 
 def token_round_trips(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

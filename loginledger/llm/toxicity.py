@@ -207,11 +207,20 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
-                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """``id_col``, the columns in ``keep`` and ``score`` (0 to 1) for every whole text.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` and ``score`` (0 to 1) for every whole text.
 
     NULL and empty texts get the score of a text without any match.
     """
-    return map_texts(docs, text_col, [id_col, *keep], {"score": "double"},
+    return map_texts(docs, text_col, [id_col], {"score": "double"},
                      lambda texts: (None, ([model.score(t or "") for t in texts],)))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores at least ``threshold``; columns stay as they are."""
+    score = "score"
+    while score in docs.columns:
+        score += "_"
+    scored = map_texts(docs, text_col, docs.columns, {score: "double"},
+                       lambda texts: (None, ([model.score(t or "") for t in texts],)))
+    return scored.where(F.col(score) < threshold).select(docs.columns)
