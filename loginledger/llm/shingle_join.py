@@ -44,8 +44,12 @@ def least_overlap(n, m):
 
 
 def prefix_length(n):
-    """Entries of a set of size ``n`` of which a similar one shares at least one."""
-    return n - -(-3 * n // 4) + 1
+    """Leading entries of a set of size ``n`` that are multiplied.
+
+    A similar set lacks at most a quarter of all entries.  Half as many again are
+    taken, so that more than an eighth of ``n`` must be shared among them.
+    """
+    return n // 4 + n // 8 + 1
 
 
 def set_keys(owners: np.ndarray, hashes: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,35 +138,31 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.stack([columns, keys[owner], sizes[owner], np.frombuffer(data, "<u4", n, at)], axis=1)
 
 
-ENTRY_FIELDS = ("leader", "leader_size", "column", "key", "size", "position")
+ENTRY_FIELDS = ("column", "key", "size", "position", "shared")
 
 
 def multiply_block(block: int, packed: list[bytes]) -> np.ndarray:
     """Rows of ENTRY_FIELDS for the columns of a block that several sets share.
 
-    In columns with up to WIDE sets each set is paired with a leader, the one
-    with the smallest key; columns of the same three or more sets are kept once
-    for the second step.  Wider columns, and all of negative blocks, have leader 0.
+    Columns of the same sets are kept once, and only wide ones keep positions.
+    A further row per set, with column 0, counts its shared columns.  All
+    columns of negative blocks count as shared.
     """
     entries = np.concatenate([_unpack(x) for x in packed])
-    if block < 0:
-        return np.pad(entries, ((0, 0), (2, 0)))
     entries = entries[np.lexsort((entries[:, 1], entries[:, 0]))]
-    new = np.r_[True, (entries[1:, :2] != entries[:-1, :2]).any(axis=1)]
-    entries = entries[new]
+    entries = entries[np.r_[True, (entries[1:, :2] != entries[:-1, :2]).any(axis=1)]]
     starts = np.flatnonzero(np.r_[True, entries[1:, 0] != entries[:-1, 0]])
     count = np.diff(np.r_[starts, len(entries)])
-    held = np.repeat(count, count)
-    leaders = np.repeat(starts, count)
-    wide = entries[held > WIDE]
-    # Columns that hold the same sets give the same pairs.
-    members = np.repeat(np.add.reduceat(mix(entries[:, 1].view(np.uint64)), starts), count)
+    held = np.repeat(count if block >= 0 else np.full(len(count), WIDE + 1), count)
+    members = np.add.reduceat(mix(entries[:, 1].view(np.uint64)), starts)
     first = np.zeros(len(starts), dtype=bool)
-    first[np.unique(members[starts], return_index=True)[1]] = True
-    shared = (held > 1) & (held <= WIDE) & np.repeat(first, count)
-    entries[:, 3] = 0
-    light = np.concatenate([entries[leaders[shared], 1:3], entries[shared]], axis=1)
-    return np.concatenate([light, np.pad(wide, ((0, 0), (2, 0)))])
+    first[np.unique(members, return_index=True)[1]] = True
+    entries[held <= WIDE, 3] = 0
+    kept = entries[(held > WIDE) | (held > 1) & np.repeat(first, count)]
+    keys, at, times = np.unique(entries[held > 1, 1], return_index=True, return_counts=True)
+    sizes = entries[held > 1, 2][at]
+    zeros = np.zeros_like(keys)
+    return np.concatenate([np.pad(kept, ((0, 0), (0, 1))), np.stack([zeros, keys, sizes, zeros, times], axis=1)])
 
 
 def shared_columns(blocks: DataFrame) -> DataFrame:
@@ -220,23 +220,24 @@ def label_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blocks = matrix_blocks(docs, text_col, {r["column"]: r["n"] for r in counted}, 1 + entries // BLOCK_ENTRIES)
     shared = materialise(shared_columns(blocks), "shared-columns")
 
-    light = shared.where("leader != 0")
-    wide = shared.where("leader = 0").select("column", "key", "size", "position").distinct()
-    leaders = materialise(wide.groupBy("column").agg(F.min(F.struct("position", "key", "size")).alias("first"))
+    # Sets that share too few of their leading entries with all others together are similar to none.
+    able = materialise(shared.where("`column` = 0").groupBy("key", "size").agg(F.sum("shared").alias("shared"))
+                       .where("shared > size div 8").select("key"), "able-sets")
+    members = materialise(shared.where("`column` != 0").select("column", "key", "size", "position").distinct()
+                          .join(able, "key", "left_semi"), "column-members")
+    leaders = materialise(members.groupBy("column").agg(F.min(F.struct("position", "key", "size")).alias("first"))
                           .select("column", F.col("first.key").alias("b"), F.col("first.size").alias("size_b")), "leaders")
-    led = light.where("key != leader").select(
-        F.col("key").alias("a"), F.col("leader").alias("b"), F.col("size").alias("size_a"), F.col("leader_size").alias("size_b"))
-    first_pairs = materialise(ordered_pairs(led.unionByName(
-        wide.join(leaders, "column").select(F.col("key").alias("a"), "b", F.col("size").alias("size_a"), "size_b"))), "pairs")
+    first_pairs = materialise(ordered_pairs(members.join(leaders, "column").select(
+        F.col("key").alias("a"), "b", F.col("size").alias("size_a"), "size_b")), "pairs")
 
-    # One text for every set that shares a column.
+    # One text for every set that is left.
     chosen = (sizes.where("size > 0").groupBy("key").agg(F.min("row_key").alias("row_key"))
-              .join(shared.select("key").distinct(), "key", "left_semi"))
+              .join(able, "key", "left_semi"))
     texts = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
-    texts = materialise(texts.join(materialise(chosen, "chosen"), "row_key").select("key", "text").dropDuplicates(["key"]), "set-texts")
+    texts = materialise(texts.join(materialise(chosen, "chosen"), "row_key").select("key", "text"), "set-texts")
 
     links = materialise(similar_pairs(first_pairs, texts), "similar")
-    rest = materialise(open_pairs(shared, connected_components(links)).join(first_pairs, ["a", "b"], "left_anti"), "pairs")
+    rest = materialise(open_pairs(members, connected_components(links)).join(first_pairs, ["a", "b"], "left_anti"), "pairs")
     links = links.union(materialise(similar_pairs(rest, texts), "similar"))
     labels = materialise(connected_components(links), "components")
 
@@ -261,14 +262,14 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .toDF(id_col, "n_shingles", "component_id"))
 
 
-def open_pairs(shared: DataFrame, labels: DataFrame) -> DataFrame:
+def open_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of a column whose sets are in different components.
 
     Sets of a column's largest component are only paired with those outside it.
     """
     labels = materialise(labels.withColumnRenamed("node", "key"), "components")
-    members = materialise(shared.select("column", "key", "size", "position").distinct().join(labels, "key", "left")
-                          .withColumn("label", F.coalesce("label", "key")), "column-members")
+    members = materialise(members.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key")),
+                          "column-members")
     largest = (members.groupBy("column", "label").agg(F.count("*").alias("n"))
                .groupBy("column").agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("labels"))
                .where("labels > 1").select("column", F.col("top.label").alias("largest")))
