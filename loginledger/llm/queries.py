@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginledger.llm import byte_bpe, exact_dedup, packing, secret_scan, shingle_join, token_files, toxicity
+from loginledger.llm import byte_bpe, exact_dedup, line_dedup, packing, quality, secret_scan, shingle_join, token_files, toxicity
 from loginledger.llm.storage import read_table
 from loginledger.session import scratch_path
 
@@ -72,3 +72,13 @@ def stored_token_ids(spark: SparkSession, folder: str, tokenizers: str | None =
     token_files.write_token_files(read_table(spark, folder, "documents"),
                                   tokenizer_file("byte_bpe_50k.json", tokenizers), target)
     return token_files.id_checksums(token_files.read_token_files(spark, target))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts and verdict for every document, with its likeness to documents labelled good."""
+    return quality.rate_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that repeat an earlier one."""
+    return line_dedup.delete_repeats(read_table(spark, folder, "documents"))
