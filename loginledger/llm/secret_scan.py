@@ -113,7 +113,13 @@ def infer_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                .orderBy(F.xxhash64("value"), "value").limit(max_examples).collect()] for secret in (True, False)]
     if not chosen[0]:
         return FormatModel(None, None)
-    return FormatModel(*(Automaton("".join(map(symbol_class, v)) for v in values) for values in chosen))
+    secrets, ordinary = chosen
+    credentials = Automaton("".join(map(symbol_class, v)) for v in secrets)
+    # Credentials that no rule labels lie among the ordinary runs: those with digits that fit the formats as well as most.
+    fits = sorted(credentials.mean_log_likelihood(v, symbol_class) for v in secrets)[len(secrets) // 20]
+    ordinary = [v for v in ordinary if not any(map(str.isdigit, v))
+                or credentials.mean_log_likelihood(v, symbol_class) < fits]
+    return FormatModel(credentials, Automaton("".join(map(symbol_class, v)) for v in ordinary))
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
