@@ -11,22 +11,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
-_PARSE_SCHEMA = T.StructType([
+_LOGIN = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("timestamp", T.StringType()),
     T.StructField("browser_info", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
 ])
+# A message is parsed inside an envelope, whose end is only read if the message is complete and alone.
+_ENVELOPE = T.StructType([T.StructField("v", _LOGIN), T.StructField("end", T.BooleanType())])
+# A number in one of the three fields; in quotes it keeps its literal text.
+_BARE_NUMBER = (r'("(?:user_id|timestamp|browser_info)"\s*:\s*)'
+                r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])")
 
 # Date at the start of a written timestamp: ends the text or is followed by 'T' or a space.
-WRITTEN_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:$|[T ])"
+WRITTEN_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:\z|[T ])"
 # A full instant: date 'T' time, optional fraction, then 'Z' or a +hh:mm / -hh:mm offset.
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})$"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})\z"
 # Expected user id text, and the forms that carry a numeric id.
-USER_ID_PATTERN = "^user[0-9]+$"
-NUMERIC_USER_PATTERN = "^(?:user)?([0-9]+)$"
+USER_ID_PATTERN = r"^user[0-9]+\z"
+NUMERIC_USER_PATTERN = r"^(?:user)?([0-9]+)\z"
 
 
 def payload_text(value: Column) -> Column:
@@ -36,9 +38,11 @@ def payload_text(value: Column) -> Column:
 
 def parse_login_json(value: Column) -> Column:
     """Struct of user_id, timestamp, browser_info text plus the JSON-object flag ``is_object``."""
-    parsed = F.from_json(payload_text(value), _PARSE_SCHEMA, {"mode": "PERMISSIVE",
-                                                              "columnNameOfCorruptRecord": CORRUPT})
-    is_object = parsed.isNotNull() & parsed[CORRUPT].isNull()
+    quoted = F.regexp_replace(payload_text(value), _BARE_NUMBER, '$1"$2"')
+    envelope = F.from_json(F.concat(F.lit('{"v":'), quoted, F.lit(',"end":true}')), _ENVELOPE,
+                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = envelope["v"]
+    is_object = parsed.isNotNull() & F.coalesce(envelope["end"], F.lit(False))
     return F.struct(
         F.when(is_object, parsed["user_id"]).alias("user_id"),
         F.when(is_object, parsed["timestamp"]).alias("timestamp"),
@@ -81,7 +85,7 @@ def json_string_literal(text: Column) -> Column:
     character is written as ``\\uXXXX`` (UTF-16 code units, lower-case hex).
     Plain printable ASCII, the common case, skips the per-character path.
     """
-    plain = text.rlike(r"^[\x20\x21\x23-\x5B\x5D-\x7E]*$")
+    plain = text.rlike(r"^[\x20\x21\x23-\x5B\x5D-\x7E]*\z")
     units = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("(....)"), 1)
     escaped = F.array_join(F.transform(units, _escape_unit), "")
     return F.concat(F.lit('"'), F.when(plain, text).otherwise(escaped), F.lit('"'))

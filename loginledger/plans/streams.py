@@ -18,9 +18,12 @@ from loginledger.streaming import jobs
 from loginledger.streaming import serving_table as st
 
 
+#: Files of a topic that one micro-batch reads at most; all files are read, in several batches.
+FILES_PER_TRIGGER = 64
+
+
 def _source(spark: SparkSession, folder: str, name: str) -> jobs.StreamSource:
-    """A topic dump is one file, so its micro-batch is spread over the cores before decoding."""
-    return jobs.StreamSource(path=table_path(folder, name), spread_partitions=spark.sparkContext.defaultParallelism)
+    return jobs.StreamSource(path=table_path(folder, name), max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def run_monthly(spark: SparkSession, source: jobs.StreamSource, registry_table: DataFrame | None,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loginledger.model import KEY_SUBJECT, VALUE_SUBJECT
 from loginledger.operators.logins import avro_decoded, avro_logins, with_event_month
-from loginledger.session import spread_small_input, tune_for_decoding, use_utc
+from loginledger.session import tune_for_decoding, use_utc
 from loginledger.sources.registry import SchemaRegistry
 from loginledger.sources.topics import read_table, read_topic, table_path
 
@@ -53,7 +53,7 @@ def served(spark: SparkSession, folder: str) -> DataFrame:
 def decodable_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The Avro topic prepared for decoding: codegen sized for the JIT, small inputs spread over cores."""
     tune_for_decoding(spark)
-    return spread_small_input(avro_topic(spark, folder))
+    return avro_topic(spark, folder)
 
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:

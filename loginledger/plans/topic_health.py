@@ -204,9 +204,9 @@ def decode_avro_latest_strict(spark: SparkSession, folder: str) -> DataFrame:
     failure = F.raise_error(F.concat(F.lit("value does not fit the latest schema at partition "),
                                      F.col("partition").cast("string"), F.lit(" offset "),
                                      F.col("offset").cast("string")))
-    guard = F.when(F.col("decode_error").isNotNull(), failure)
-    return rows.select(F.coalesce(guard, F.col("user_id")).cast("int").alias("user_id"),
-                       "timestamp", "browser_info", "country")
+    # A filter, so that the check runs whichever columns are read.
+    fits = F.when(F.col("decode_error").isNotNull(), failure.cast("boolean")).otherwise(True)
+    return rows.where(fits).select("user_id", "timestamp", "browser_info", "country")
 
 
 def avro_complete_message_lines(spark: SparkSession, folder: str) -> DataFrame:

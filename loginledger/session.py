@@ -8,11 +8,10 @@ the session runs in local mode and nothing is configured.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -59,21 +58,13 @@ def tune_for_decoding(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.codegen.hugeMethodLimit", CODEGEN_METHOD_LIMIT)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when it has fewer splits than cores.
-
-    Decoding costs CPU per row, so a topic file that is a single split would
-    decode in one task.  Large inputs already have more splits than cores and
-    are left alone (no shuffle).
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df if splits >= target else df.repartition(target)
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """'file', 'folder' or None where nothing exists, on whichever file system the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(target):
+        return None
+    return "file" if system.getFileStatus(target).isFile() else "folder"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -104,8 +95,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

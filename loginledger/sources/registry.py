@@ -2,7 +2,7 @@
 
 The registry is metadata, a handful of rows per subject.  Jobs resolve the
 schemas they need once, before planning, so that decoding expressions can be
-generated for each writer schema; the collect is guarded by a row bound.
+generated for each writer schema.
 Everything that answers a question *about* the registry (latest versions,
 compatibility) stays a DataFrame plan.
 """
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from loginledger.functions.avro import RecordSchema, UnsupportedSchema, parse_record_schema
 
-# Largest registry the driver-side resolution will accept.
-MAX_REGISTRY_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class RegisteredSchema:
@@ -37,16 +34,12 @@ class SchemaRegistry:
         self._by_id = {e.schema_id: e for e in entries}
 
     @classmethod
-    def from_table(cls, schemas: DataFrame, subjects: list[str] | None = None,
-                   max_rows: int = MAX_REGISTRY_ROWS) -> "SchemaRegistry":
+    def from_table(cls, schemas: DataFrame, subjects: list[str] | None = None) -> "SchemaRegistry":
         rows = schemas.select("schema_id", "subject", "version", "schema")
         if subjects is not None:
             rows = rows.where(F.col("subject").isin(list(subjects)))
-        fetched = rows.limit(max_rows + 1).collect()
-        if len(fetched) > max_rows:
-            raise ValueError(f"schema registry has more than {max_rows} rows for the requested subjects")
         entries = []
-        for r in fetched:
+        for r in rows.collect():
             try:
                 record, error = parse_record_schema(r["schema"]), None
             except (UnsupportedSchema, ValueError) as exc:

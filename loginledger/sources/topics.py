@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginledger.model import ENVELOPE_SCHEMA
+from loginledger.session import path_kind
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
@@ -37,17 +38,16 @@ def read_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     return spark.read.format("kafka").options(**options).load()
 
 
-def _split_file(path: str) -> tuple[str, str | None]:
+def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
     stripped = path.rstrip("/")
-    local = stripped.replace("file:", "", 1)
-    if stripped.endswith(".parquet") and os.path.isfile(local):
+    if stripped.endswith(".parquet") and path_kind(spark, stripped) == "file":
         return os.path.dirname(stripped), os.path.basename(stripped)
     return stripped, None
 
 
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """File-backed topic as a stream, from the earliest slice, with the envelope schema."""
-    folder, single = _split_file(path)
+    folder, single = _split_file(spark, path)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if single:
         reader = reader.option("pathGlobFilter", single)

@@ -30,22 +30,19 @@ from loginledger.streaming import serving_table as st
 class StreamSource:
     """Where a topic stream comes from: a file-backed topic path or broker options.
 
-    ``spread_partitions`` round-robins each micro-batch over that many tasks
-    before decoding; it is meant for file-backed topics made of a few large
-    files (a broker topic already reads one task per partition, see the Kafka
-    source's ``minPartitions`` option).
+    ``max_files_per_trigger`` limits how much of a file-backed topic one
+    micro-batch reads; a broker topic is limited through its own options.
     """
     path: str | None = None
     kafka_options: dict[str, str] | None = None
     max_files_per_trigger: int | None = None
-    spread_partitions: int | None = None
 
     def open(self, spark: SparkSession) -> DataFrame:
         if self.kafka_options is not None:
             df = stream_kafka(spark, self.kafka_options)
         else:
             df = stream_topic(spark, self.path, self.max_files_per_trigger)
-        return df.repartition(self.spread_partitions) if self.spread_partitions else df
+        return df
 
 
 def _start(df: DataFrame, sink, checkpoint: str, output_mode: str, available_now: bool,
