@@ -9,20 +9,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginledger.llm import byte_bpe, exact_dedup, line_dedup, packing, quality, secret_scan, shingle_join, token_files, toxicity
 from loginledger.llm.storage import read_table
 from loginledger.session import scratch_path
 
-TEXT = F.coalesce(F.col("text"), F.lit(""))
-#: A fifth of the labels is kept from learning, by document id.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+def held_out() -> Column:
+    """Marks the fifth of the documents whose labels are kept from learning."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "labels").where(~HELD_OUT)
+    return read_table(spark, folder, "labels").where(~held_out())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,7 +41,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = toxicity.train(docs, training_labels(spark, folder))
     return toxicity.score_toxicity(docs, model).select(
-        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +63,7 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of equal texts and whether the document stays."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.sha2(TEXT, 256).alias("text_sha256"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
     return exact_dedup.exact_duplicates(docs, carry=["text_sha256"])
 
 
