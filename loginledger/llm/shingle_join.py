@@ -9,7 +9,9 @@ a block is multiplied within one task.
 
 Groups never yield all their pairs.  In every column each set is first compared
 with one leader.  What is similar is merged, and only sets of the same column
-that are still in different components are compared in a second step.
+that are still in different components are compared in a second step.  Pairs are held
+against the size-derived bound by small sketches first, which lose no similar
+pair; only the texts of the pairs that are left travel and are compared in full.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ MAX_FREQUENT = 100_000
 WIDE = 200
 #: Entries of the matrix that one block holds on average.
 BLOCK_ENTRIES = 1_000_000
+#: Bits of the filter that keeps texts nobody asks for out of a shuffle; it takes 64 of them a row.
+FILTER_BITS = 1 << 24
 #: Two sets a and b are similar if 7 * |a & b| >= 3 * (|a| + |b|), that is, at a Jaccard index of 0.75.
 SHARE = (3, 7)
 
@@ -88,8 +92,7 @@ def describe_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def matrix_blocks(docs: DataFrame, text_col: str, frequent: dict[int, int], blocks: int) -> DataFrame:
     """The leading entries of every set, packed by block of columns: ``block, entries``.
 
-    Entries are (column, set, size, position) as 64-bit numbers.  Very frequent
-    columns are dealt to negative blocks, whatever their hash.
+    Very frequent columns are dealt to negative blocks, whatever their hash.
     """
     known = np.array(sorted(frequent), dtype=np.int64)
     often = np.array([frequent[c] for c in known.tolist()], dtype=np.int64)
@@ -110,32 +113,41 @@ def matrix_blocks(docs: DataFrame, text_col: str, frequent: dict[int, int], bloc
             position = np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners]
             leading = (position < prefix_length(sizes[owners])) & distinct[owners]
             owners, columns, times, position = owners[leading], columns[leading], times[leading], position[leading]
-            block = np.where(times > WIDE, -1 - owners % blocks, (columns.view(np.uint64) % np.uint64(blocks)).astype(np.int64))
+            block = np.where(times > WIDE, -1 - owners % blocks, ((columns.view(np.uint64) >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64))
             order = np.argsort(block, kind="stable")
             entries = np.stack([columns, keys[owners], sizes[owners], position], axis=1)[order]
             found, starts = np.unique(block[order], return_index=True)
             out[0] += found.tolist()
-            out[1] += [_pack(x) for x in np.split(entries, starts[1:])] if len(found) else []
+            out[1] += [_pack(b, x) for b, x in zip(found.tolist(), np.split(entries, starts[1:]))]
         return [0] * len(out[0]), out
 
     return map_texts(docs, text_col, [], {"block": "long", "entries": "binary"}, split)
 
 
-def _pack(entries: np.ndarray) -> bytes:
-    """Entries with each set written once: counts, sets, then columns, set numbers and positions."""
-    sets, owner = np.unique(entries[:, 1:3], axis=0, return_inverse=True)
-    return b"".join([np.array([len(entries), len(sets)], dtype="<u4").tobytes(), sets[:, 0].tobytes(),
-                     sets[:, 1].astype("<u4").tobytes(), np.ascontiguousarray(entries[:, 0]).tobytes(),
-                     owner.reshape(-1).astype("<u4").tobytes(), entries[:, 3].astype("<u4").tobytes()])
+def _pack(block: int, entries: np.ndarray) -> bytes:
+    """Entries (column, set, size, position) in order of sets, with each set written once.
+
+    A block holds few enough columns for half of their hash to tell them apart;
+    two that look alike only make more candidates.  Positions matter for very
+    frequent columns alone.
+    """
+    starts = np.flatnonzero(np.r_[True, entries[1:, 1] != entries[:-1, 1]])
+    head = [np.array([len(entries), len(starts)], dtype="<u4"), entries[starts, 1],
+            entries[starts, 2].astype("<u4"), np.diff(np.r_[starts, len(entries)]).astype("<u4")]
+    columns = [entries[:, 0].astype("<u4")] if block >= 0 else [np.ascontiguousarray(entries[:, 0]), entries[:, 3].astype("<u4")]
+    return b"".join(x.tobytes() for x in head + columns)
 
 
-def _unpack(data: bytes) -> np.ndarray:
+def _unpack(block: int, data: bytes) -> np.ndarray:
     n, m = np.frombuffer(data, "<u4", 2).tolist()
-    keys, at = np.frombuffer(data, "<i8", m, 8), 8 + 8 * m
-    sizes, at = np.frombuffer(data, "<u4", m, at), at + 4 * m
-    columns, at = np.frombuffer(data, "<i8", n, at), at + 8 * n
-    owner, at = np.frombuffer(data, "<u4", n, at), at + 4 * n
-    return np.stack([columns, keys[owner], sizes[owner], np.frombuffer(data, "<u4", n, at)], axis=1)
+    keys = np.frombuffer(data, "<i8", m, 8)
+    sizes, times = np.frombuffer(data, "<u4", 2 * m, 8 + 8 * m).reshape(2, m)
+    at = 8 + 16 * m
+    if block >= 0:
+        columns, positions = np.frombuffer(data, "<u4", n, at) + np.int64((block + 1) << 32), np.zeros(n, dtype=np.int64)
+    else:
+        columns, positions = np.frombuffer(data, "<i8", n, at), np.frombuffer(data, "<u4", n, at + 8 * n)
+    return np.stack([columns, np.repeat(keys, times), np.repeat(sizes, times), positions], axis=1)
 
 
 ENTRY_FIELDS = ("column", "key", "size", "position", "shared")
@@ -144,11 +156,11 @@ ENTRY_FIELDS = ("column", "key", "size", "position", "shared")
 def multiply_block(block: int, packed: list[bytes]) -> np.ndarray:
     """Rows of ENTRY_FIELDS for the columns of a block that several sets share.
 
-    Columns of the same sets are kept once, and only wide ones keep positions.
+    Columns of the same sets are kept once.
     A further row per set, with column 0, counts its shared columns.  All
     columns of negative blocks count as shared.
     """
-    entries = np.concatenate([_unpack(x) for x in packed])
+    entries = np.concatenate([_unpack(block, x) for x in packed])
     entries = entries[np.lexsort((entries[:, 1], entries[:, 0]))]
     entries = entries[np.r_[True, (entries[1:, :2] != entries[:-1, :2]).any(axis=1)]]
     starts = np.flatnonzero(np.r_[True, entries[1:, 0] != entries[:-1, 0]])
@@ -157,7 +169,6 @@ def multiply_block(block: int, packed: list[bytes]) -> np.ndarray:
     members = np.add.reduceat(mix(entries[:, 1].view(np.uint64)), starts)
     first = np.zeros(len(starts), dtype=bool)
     first[np.unique(members, return_index=True)[1]] = True
-    entries[held <= WIDE, 3] = 0
     kept = entries[(held > WIDE) | (held > 1) & np.repeat(first, count)]
     keys, at, times = np.unique(entries[held > 1, 1], return_index=True, return_counts=True)
     sizes = entries[held > 1, 2][at]
@@ -173,6 +184,70 @@ def shared_columns(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy("block").applyInArrow(multiply, ", ".join(f"`{name}` long" for name in ENTRY_FIELDS))
 
 
+def parity_sketch(hashes: np.ndarray) -> bytes:
+    """About one bit per shingle: whether an odd number of them falls on it."""
+    bits = max(64, 1 << (len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(a: bytes, n: int, b: bytes, m: int) -> bool:
+    """False only if sets of sizes ``n`` and ``m`` with these sketches differ in too many shingles.
+
+    Each shingle that one set lacks changes one bit at most.
+    """
+    if len(a) > len(b):
+        a, b = b, a
+    x, y, bits = int.from_bytes(a, "little"), int.from_bytes(b, "little"), 8 * len(b)
+    while bits > 8 * len(a):
+        bits //= 2
+        y = (y >> bits) ^ (y & ((1 << bits) - 1))
+    return (x ^ y).bit_count() <= n + m - 2 * least_overlap(n, m)
+
+
+def set_sketches(texts: DataFrame) -> DataFrame:
+    """``key, size, sketch`` of every text."""
+    def sketch(held_texts: list[str | None]):
+        out: list[list] = [[], []]
+        for _, held in chunks(held_texts):
+            owners, hashes = shingle_sets(held)
+            for own in np.split(hashes, np.searchsorted(owners, np.arange(1, len(held)))):
+                out[0].append(len(own))
+                out[1].append(parity_sketch(own))
+        return None, out
+
+    return map_texts(texts, "text", ["key"], {"size": "long", "sketch": "binary"}, sketch)
+
+
+def within_bound(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``pairs`` without those whose sketches show that they share too few shingles."""
+    both = pairs
+    for side in ("a", "b"):
+        both = both.join(sketches.select(F.col("key").alias(side), F.col("size").alias(f"size_{side}"),
+                                         F.col("sketch").alias(f"sketch_{side}")), side)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (batch.column(i).to_pylist() for i in range(2, 6))
+            yield batch.select(["a", "b"]).filter(pa.array([may_be_similar(*x) for x in zip(*sides)], pa.bool_()))
+
+    return both.select("a", "b", "sketch_a", "size_a", "sketch_b", "size_b").mapInArrow(check, "a long, b long")
+
+
+def texts_of(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``key, text`` of the ``chosen`` rows (``row_key, key``).
+
+    A filter of FILTER_BITS bits stops most other texts before the join; however
+    many rows are chosen, it never has more than FILTER_BITS / 64 rows.
+    """
+    place = F.pmod("row_key", F.lit(FILTER_BITS))
+    word, bit = F.floor(place / 64).alias("word"), (place % 64).cast("int")
+    marks = chosen.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
+    wanted = rows.withColumn("word", word).join(F.broadcast(marks), "word").where(F.getbit("bits", bit) == 1)
+    return wanted.select("row_key", "text").join(chosen, "row_key").select("key", "text")
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (keys ``a``, ``b``) whose shingle sets are similar.
 
@@ -223,8 +298,8 @@ def label_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Sets that share too few of their leading entries with all others together are similar to none.
     able = materialise(shared.where("`column` = 0").groupBy("key", "size").agg(F.sum("shared").alias("shared"))
                        .where("shared > size div 8").select("key"), "able-sets")
-    members = materialise(shared.where("`column` != 0").select("column", "key", "size", "position").distinct()
-                          .join(able, "key", "left_semi"), "column-members")
+    members = materialise(shared.where("`column` != 0").select("column", "key", "size", "position")
+                          .join(able, "key", "left_semi").distinct(), "column-members")
     leaders = materialise(members.groupBy("column").agg(F.min(F.struct("position", "key", "size")).alias("first"))
                           .select("column", F.col("first.key").alias("b"), F.col("first.size").alias("size_b")), "leaders")
     first_pairs = materialise(ordered_pairs(members.join(leaders, "column").select(
@@ -233,12 +308,14 @@ def label_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # One text for every set that is left.
     chosen = (sizes.where("size > 0").groupBy("key").agg(F.min("row_key").alias("row_key"))
               .join(able, "key", "left_semi"))
-    texts = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
-    texts = materialise(texts.join(materialise(chosen, "chosen"), "row_key").select("key", "text"), "set-texts")
-
-    links = materialise(similar_pairs(first_pairs, texts), "similar")
-    rest = materialise(open_pairs(members, connected_components(links)).join(first_pairs, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(materialise(similar_pairs(rest, texts), "similar"))
+    texts = materialise(texts_of(docs, materialise(chosen, "chosen"), id_col, text_col), "set-texts")
+    sketches = materialise(set_sketches(texts), "sketches")
+
+    close = materialise(within_bound(first_pairs, sketches), "close-pairs")
+    links = materialise(similar_pairs(close, texts), "similar")
+    rest = open_pairs(members, connected_components(links)).join(first_pairs, ["a", "b"], "left_anti")
+    close = materialise(within_bound(materialise(rest, "pairs"), sketches), "close-pairs")
+    links = links.union(materialise(similar_pairs(close, texts), "similar"))
     labels = materialise(connected_components(links), "components")
 
     labels = labels.withColumnRenamed("node", "key")
