@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loginledger.llm.components import connected_components
@@ -35,7 +35,7 @@ MAX_FREQUENT = 100_000
 #: Columns with more sets than this are spread over tasks instead of being multiplied in one.
 WIDE = 200
 #: Entries of the matrix that one block holds on average.
-BLOCK_ENTRIES = 1_000_000
+BLOCK_ENTRIES = 2_000_000
 #: Bits of the filter that keeps texts nobody asks for out of a shuffle; it takes 64 of them a row.
 FILTER_BITS = 1 << 24
 #: Two sets a and b are similar if 7 * |a & b| >= 3 * (|a| + |b|), that is, at a Jaccard index of 0.75.
@@ -156,7 +156,8 @@ ENTRY_FIELDS = ("column", "key", "size", "position", "shared")
 def multiply_block(block: int, packed: list[bytes]) -> np.ndarray:
     """Rows of ENTRY_FIELDS for the columns of a block that several sets share.
 
-    Columns of the same sets are kept once.
+    Columns of the same sets are kept once and named after them, so that other
+    blocks call them the same.
     A further row per set, with column 0, counts its shared columns.  All
     columns of negative blocks count as shared.
     """
@@ -169,7 +170,11 @@ def multiply_block(block: int, packed: list[bytes]) -> np.ndarray:
     members = np.add.reduceat(mix(entries[:, 1].view(np.uint64)), starts)
     first = np.zeros(len(starts), dtype=bool)
     first[np.unique(members, return_index=True)[1]] = True
-    kept = entries[(held > WIDE) | (held > 1) & np.repeat(first, count)]
+    if block >= 0:
+        kept = entries[(held > 1) & np.repeat(first, count)]
+        kept[:, 0] = np.repeat(mix(members), count)[(held > 1) & np.repeat(first, count)].view(np.int64)
+    else:
+        kept = entries
     keys, at, times = np.unique(entries[held > 1, 1], return_index=True, return_counts=True)
     sizes = entries[held > 1, 2][at]
     zeros = np.zeros_like(keys)
@@ -234,18 +239,22 @@ def within_bound(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return both.select("a", "b", "sketch_a", "size_a", "sketch_b", "size_b").mapInArrow(check, "a long, b long")
 
 
-def texts_of(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``key, text`` of the ``chosen`` rows (``row_key, key``).
+def asked_for(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not in the one column of ``wanted``.
 
-    A filter of FILTER_BITS bits stops most other texts before the join; however
-    many rows are chosen, it never has more than FILTER_BITS / 64 rows.
+    This keeps them out of the shuffle of a join.  However many values are
+    wanted, the filter never has more than FILTER_BITS / 64 rows.
     """
-    place = F.pmod("row_key", F.lit(FILTER_BITS))
-    word, bit = F.floor(place / 64).alias("word"), (place % 64).cast("int")
-    marks = chosen.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
-    rows = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
-    wanted = rows.withColumn("word", word).join(F.broadcast(marks), "word").where(F.getbit("bits", bit) == 1)
-    return wanted.select("row_key", "text").join(chosen, "row_key").select("key", "text")
+    def word(name: str) -> Column:
+        return F.floor(F.pmod(name, F.lit(FILTER_BITS)) / 64)
+
+    def bit(name: str) -> Column:
+        return F.pmod(name, F.lit(64)).cast("int")
+
+    marks = wanted.toDF("value").groupBy(word("value").alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit("value"))).alias("bits"))
+    return (rows.withColumn("word", word(column)).join(F.broadcast(marks), "word")
+            .where(F.getbit("bits", bit(column)) == 1).select(*rows.columns))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -253,6 +262,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``texts`` has one text per key.
     """
+    texts = asked_for(texts, "key", pairs.select(F.explode(F.array("a", "b"))))
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b"))
@@ -308,7 +318,9 @@ def label_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # One text for every set that is left.
     chosen = (sizes.where("size > 0").groupBy("key").agg(F.min("row_key").alias("row_key"))
               .join(able, "key", "left_semi"))
-    texts = materialise(texts_of(docs, materialise(chosen, "chosen"), id_col, text_col), "set-texts")
+    chosen = materialise(chosen, "chosen")
+    texts = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
+    texts = materialise(asked_for(texts, "row_key", chosen.select("row_key")).join(chosen, "row_key").select("key", "text"), "set-texts")
     sketches = materialise(set_sketches(texts), "sketches")
 
     close = materialise(within_bound(first_pairs, sketches), "close-pairs")
