@@ -45,37 +45,34 @@ def fingerprints(lines: DataFrame) -> DataFrame:
         "least.hash", "row_key", "id", "least.place")
 
 
-def run_length(equal: Column) -> Column:
-    """How many leading values of a boolean array are true."""
-    first = F.array_position(equal, F.lit(False))
-    return F.when(first > 0, first - 1).otherwise(F.size(equal)).cast("int")
-
-
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``row_key, start, end`` (line numbers, end exclusive) of runs that repeat an earlier place."""
     lines = materialise(line_arrays(docs, id_col, text_col), "line-hashes")
     marks = materialise(fingerprints(lines).distinct(), "fingerprints")
     origins = materialise(marks.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("id", "row_key", "place")).alias("first"))
                           .where("n > 1").select("hash", "first"), "origins")
-    # One anchor is enough for all fingerprints at the same distance from the origin.
     later = (marks.join(origins, "hash").where("row_key != first.row_key or place != first.place")
-             .groupBy("row_key", F.col("first.row_key").alias("origin"), (F.col("first.place") - F.col("place")).alias("shift"))
-             .agg(F.collect_set("place").alias("places")))
+             .groupBy("row_key", F.col("first.row_key").alias("origin"))
+             .agg(F.collect_set(F.struct("place", (F.col("first.place") - F.col("place")).alias("shift"))).alias("anchors")))
     later = materialise(later, "anchors")
-    own = lines.select("row_key", "hashes", "sizes").dropDuplicates(["row_key"])
-    own = materialise(own, "distinct-lines")
+    own = materialise(lines.select("row_key", "hashes", "sizes").dropDuplicates(["row_key"]), "distinct-lines")
     both = later.join(own, "row_key").join(
         own.select(F.col("row_key").alias("origin"), F.col("hashes").alias("earlier")), "origin")
-    both = both.withColumn("place", F.explode("places"))
-    ahead = F.transform(F.sequence(F.lit(0), F.size("hashes") - F.col("place") - 1),
-                        lambda k: F.coalesce(F.get("hashes", F.col("place") + k) == F.get("earlier", F.col("place") + F.col("shift") + k), F.lit(False)))
-    behind = F.transform(F.sequence(F.lit(0), F.col("place")), lambda k: F.when(
-        F.col("place") + F.col("shift") - k >= 0,
-        F.coalesce(F.get("hashes", F.col("place") - k) == F.get("earlier", F.greatest(F.col("place") + F.col("shift") - k, F.lit(0))), F.lit(False))).otherwise(False))
-    runs = both.select("row_key", "sizes", (F.col("place") - run_length(behind) + 1).alias("start"),
-                       (F.col("place") + run_length(ahead)).alias("end")).distinct()
+
+    def repeats(place: Column, shift: Column) -> Column:
+        return F.coalesce(F.get("hashes", place) == F.get("earlier", place + shift), F.lit(False))
+
+    # A short line between others that differ is no run; otherwise all lines at the same distance are compared once.
+    promising = F.filter("anchors", lambda a: (F.get("sizes", a["place"]) >= min_words)
+                         | repeats(a["place"] + 1, a["shift"]) | repeats(a["place"] - 1, a["shift"]))
+    runs = both.withColumn("shift", F.explode_outer(F.array_distinct(F.transform(promising, lambda a: a["shift"])))).where("shift is not null")
+    runs = runs.withColumn("same", F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: repeats(i, F.col("shift"))))
+    first = F.filter("same", lambda place, i: F.coalesce(F.get("same", i - 1) != place - 1, F.lit(True)))
+    last = F.filter("same", lambda place, i: F.coalesce(F.get("same", i + 1) != place + 1, F.lit(True)))
+    runs = runs.select("row_key", "sizes", F.explode_outer(F.arrays_zip(first.alias("start"), last.alias("last"))).alias("run"))
+    runs = runs.select("row_key", "sizes", F.col("run.start").alias("start"), (F.col("run.last") + 1).alias("end"))
     words = F.aggregate(F.slice("sizes", F.col("start") + 1, F.col("end") - F.col("start")), F.lit(0), lambda a, b: a + b)
-    return runs.where(words >= min_words).select("row_key", "start", "end")
+    return runs.where(words >= min_words).select("row_key", "start", "end").distinct()
 
 
 def delete_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
