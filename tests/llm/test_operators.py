@@ -194,3 +194,15 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows["a"].json == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
     assert rows["a"].problems == [] and rows["b"].problems == ["missing y", "no result", "wrong type of x"]
     assert [rows[c].depth for c in "abcpq"] == [0, 1, 2, None, None]
+
+
+def test_parity_sketches_never_part_similar_sets():
+    rng = np.random.default_rng(3)
+    for n in (1, 7, 60, 64, 65, 500, 3000):
+        for missing in (0, n // 8, n // 4):
+            a = rng.integers(0, 2**63, n, dtype=np.uint64)
+            b = a[missing:]
+            assert shingle_join.may_be_similar(
+                shingle_join.parity_sketch(a), len(a), shingle_join.parity_sketch(b), len(b))
+    a, b = (rng.integers(0, 2**63, 1000, dtype=np.uint64) for _ in range(2))
+    assert not shingle_join.may_be_similar(shingle_join.parity_sketch(a), 1000, shingle_join.parity_sketch(b), 1000)
