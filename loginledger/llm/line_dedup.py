@@ -1,10 +1,12 @@
-"""Delete passages that repeat an earlier document, by winnowing over line hashes.
-
-Texts are read as lines, and long lines as their sentences.  In every window of
-neighbouring lines the smallest hash is kept as a fingerprint, so any repeated
-run as long as a window has one in common.  Each fingerprint points to where it
-first occurs; the match is extended both ways, and long enough runs are deleted
-from the later place.  Everything runs as built-in expressions.
+"""Delete passages that repeat an earlier document, by winnowing over word hashes.
+
+Every stretch of ``min_words`` words is a window, marked by the smallest hash of
+the short runs of words near its start.  Equal windows have equal marks, so only
+windows whose mark occurs again are compared.  Neighbouring windows marked by
+the same run of words form a span.  Spans that equal an earlier one repeat as a
+whole; where spans of one mark differ, as at the ends of a repeated passage,
+their windows are compared one by one.  So every repeated window is found,
+wherever lines begin and end.  Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -12,83 +14,122 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loginledger.llm.shingle_join import asked_for
 from loginledger.llm.storage import materialise
 
 #: A line ends at a line break or at the end of a sentence; its separators belong to it.
 LINE = r"[^\n.!?]*(?:[.!?]+[ \t]*\n*|\n+|$)"
-WINDOW = 3
-#: Shorter repeated runs stay.
+#: Shorter repeated passages stay.
 MIN_WORDS = 50
 
 
-def split_lines(text: Column) -> Column:
-    """Lines of a text; joined again they give the text."""
-    return F.filter(F.regexp_extract_all(text, F.lit(LINE), F.lit(0)), lambda line: line != "")
-
-
-def line_arrays(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``row_key, id`` and the ``hashes`` and word counts (``sizes``) of the lines of every text."""
-    rows = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(id_col).alias("id"),
-                       split_lines(F.col(text_col)).alias("lines"))
-    return rows.where("size(lines) > 0").select(
-        "row_key", "id", F.transform("lines", lambda line: F.xxhash64(F.trim(F.regexp_replace(line, r"\s+", " ")))).alias("hashes"),
-        F.transform("lines", lambda line: F.size(F.filter(F.split(line, r"\s+"), lambda w: w != ""))).alias("sizes"))
-
-
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """``hash, row_key, id, place`` of every window's smallest line hash."""
-    windows = F.sequence(F.lit(0), F.greatest(F.size("hashes") - WINDOW, F.lit(0)))
-    least = F.transform(windows, lambda i: F.array_min(F.transform(
-        F.sequence(i, F.least(i + WINDOW, F.size("hashes")) - 1),
-        lambda k: F.struct(F.get("hashes", k).alias("hash"), k.alias("place")))))
-    return lines.select("row_key", "id", F.explode(F.array_distinct(least)).alias("least")).select(
-        "least.hash", "row_key", "id", "least.place")
-
-
-def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """``row_key, start, end`` (line numbers, end exclusive) of runs that repeat an earlier place."""
-    lines = materialise(line_arrays(docs, id_col, text_col), "line-hashes")
-    marks = materialise(fingerprints(lines).distinct(), "fingerprints")
-    origins = materialise(marks.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("id", "row_key", "place")).alias("first"))
-                          .where("n > 1").select("hash", "first"), "origins")
-    later = (marks.join(origins, "hash").where("row_key != first.row_key or place != first.place")
-             .groupBy("row_key", F.col("first.row_key").alias("origin"))
-             .agg(F.collect_set(F.struct("place", (F.col("first.place") - F.col("place")).alias("shift"))).alias("anchors")))
-    later = materialise(later, "anchors")
-    own = materialise(lines.select("row_key", "hashes", "sizes").dropDuplicates(["row_key"]), "distinct-lines")
-    both = later.join(own, "row_key").join(
-        own.select(F.col("row_key").alias("origin"), F.col("hashes").alias("earlier")), "origin")
-
-    def repeats(place: Column, shift: Column) -> Column:
-        return F.coalesce(F.get("hashes", place) == F.get("earlier", place + shift), F.lit(False))
-
-    # A short line between others that differ is no run; otherwise all lines at the same distance are compared once.
-    promising = F.filter("anchors", lambda a: (F.get("sizes", a["place"]) >= min_words)
-                         | repeats(a["place"] + 1, a["shift"]) | repeats(a["place"] - 1, a["shift"]))
-    runs = both.withColumn("shift", F.explode_outer(F.array_distinct(F.transform(promising, lambda a: a["shift"])))).where("shift is not null")
-    runs = runs.withColumn("same", F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: repeats(i, F.col("shift"))))
-    first = F.filter("same", lambda place, i: F.coalesce(F.get("same", i - 1) != place - 1, F.lit(True)))
-    last = F.filter("same", lambda place, i: F.coalesce(F.get("same", i + 1) != place + 1, F.lit(True)))
-    runs = runs.select("row_key", "sizes", F.explode_outer(F.arrays_zip(first.alias("start"), last.alias("last"))).alias("run"))
-    runs = runs.select("row_key", "sizes", F.col("run.start").alias("start"), (F.col("run.last") + 1).alias("end"))
-    words = F.aggregate(F.slice("sizes", F.col("start") + 1, F.col("end") - F.col("start")), F.lit(0), lambda a, b: a + b)
-    return runs.where(words >= min_words).select("row_key", "start", "end").distinct()
+def count_lines(text: Column) -> Column:
+    return F.size(F.filter(F.regexp_extract_all(text, F.lit(LINE), F.lit(0)), lambda line: line != ""))
 
 
-def delete_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Every text without the runs of lines that repeat an earlier document or place.
+def run_lengths(min_words: int) -> tuple[int, int]:
+    """Words in a run and runs looked at in a window, powers of two that together fit ``min_words``."""
+    runs = 1 << (max(1, 2 * min_words // 3).bit_length() - 1)
+    return max(1, runs // 2), runs
+
+
+def doubled(rows: DataFrame, column: str, length: int, combine) -> DataFrame:
+    """``column`` with every value combined with the ``length - 1`` that follow it."""
+    step = 1
+    while step < length:
+        rows = rows.withColumn(column, F.transform(column, lambda value, i: combine(value, F.get(column, i + F.lit(step)))))
+        step *= 2
+    return rows
+
+
+def word_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """``docs`` with ``runs`` in place of ``text``: at every word the hash of the run that starts there."""
+    words = F.filter(F.split("text", r"\s+"), lambda word: word != "")
+    rows = docs.withColumn("runs", F.transform(words, lambda word: F.xxhash64(word))).drop("text")
+    return doubled(rows.where(F.size("runs") >= min_words), "runs", run_lengths(min_words)[0], F.xxhash64)
+
+
+def marked_spans(docs: DataFrame, min_words: int) -> DataFrame:
+    """``id, row_key, mark, start, size, content`` of all spans: first window, number of windows, hash of the words."""
+    length, looked_at = run_lengths(min_words)
+    rows = doubled(word_runs(docs, min_words).withColumn("least", F.col("runs")), "least", looked_at, F.least)
+    windows = F.size("runs") - min_words + 1
+    # A span ends where its marking run leaves the window or an equal or smaller one enters.
+    rows = rows.withColumn("starts", F.filter(F.sequence(F.lit(0), windows - 1), lambda i: ~F.get("least", i).eqNullSafe(
+        F.get("least", i - 1)) | (F.get("runs", i + looked_at - 1) == F.get("least", i))))
+
+    def span(start: Column, k: Column) -> Column:
+        end = F.coalesce(F.get("starts", k + 1), windows)
+        last = end + (min_words - 1 - length)
+        inner = F.transform(F.sequence(start, last, F.lit(length)), lambda i: F.get("runs", i))
+        return F.struct(F.get("least", start).alias("mark"), start.alias("start"), (end - start).alias("size"),
+                        F.xxhash64(end - start, inner, F.get("runs", last)).alias("content"))
+
+    return rows.select("id", "row_key", F.inline(F.transform("starts", span)))
+
 
-    Returns ``id_col``, ``n_lines``, ``n_deleted`` and the ``text`` that is left.
-    Earlier means a smaller id, then an earlier line.  Runs of fewer than
-    ``min_words`` words stay.  NULL texts stay NULL with no lines; rows that
-    repeat both id and text count as one document.
+def first_places(places: DataFrame, *others: str) -> DataFrame:
+    """``content, first`` and ``again``: where each content occurs first, and whether it does elsewhere."""
+    at = F.struct("id", "row_key", "start")
+    return places.groupBy("content").agg(F.min(at).alias("first"), (F.min(at) != F.max(at)).alias("again"),
+                                         *[F.max(c).alias(c) for c in others])
+
+
+def later_places(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``places`` whose content occurs earlier."""
+    return places.join(firsts.where("again").select("content", "first"), "content").where(
+        F.struct("id", "row_key", "start") != F.col("first"))
+
+
+def windows_of(spans: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
+    """``id, row_key, start, content`` of every single window in the ``spans`` (``row_key, start, size``)."""
+    length = run_lengths(min_words)[0]
+    asked = materialise(spans.groupBy("row_key").agg(F.collect_list(F.struct("start", "size")).alias("spans")), "differing-spans")
+    rows = word_runs(asked_for(docs, "row_key", asked.select("row_key")).join(asked, "row_key"), min_words)
+    offsets = [*range(0, min_words - length, length), min_words - length]
+    starts = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["size"] - 1)))
+    return rows.select("id", "row_key", F.inline(F.transform(starts, lambda i: F.struct(
+        i.alias("start"), F.xxhash64(*[F.get("runs", i + F.lit(o)) for o in offsets]).alias("content")))))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``row_key, start, end`` (word numbers, end exclusive) of what occurs earlier in ``docs`` (``id, row_key, text``).
+
+    Neither starts nor ends of a text's passages lie within each other.
+    """
+    spans = materialise(marked_spans(docs, min_words), "spans")
+    shared = materialise(spans.groupBy("mark").count().where("count > 1").select("mark"), "shared-marks")
+    spans = materialise(asked_for(spans, "mark", shared), "shared-spans")
+    firsts = materialise(first_places(spans, "mark", "size"), "first-spans")
+    differing = materialise(firsts.groupBy("mark").count().where("count > 1").select("mark"), "differing-marks")
+    differing = firsts.join(differing, "mark", "left_semi").select("first.row_key", "first.start", "size")
+    windows = materialise(windows_of(differing, docs, min_words), "windows")
+    first_windows = materialise(first_places(windows).where("again"), "first-windows")
+    return later_places(spans, firsts).select("row_key", "start", (F.col("start") + F.col("size") + (min_words - 1)).alias("end")).union(
+        later_places(windows, first_windows).select("row_key", "start", (F.col("start") + min_words).alias("end")))
+
+
+def delete_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """Every text without the passages that repeat an earlier document or place.
+
+    Returns ``id_col``, ``n_lines``, ``n_deleted`` (how many fewer lines are
+    left) and the ``text`` that is left.  Every ``min_words`` successive words
+    that also occur earlier are deleted, with the white space after them;
+    white space does not count in comparing.  Earlier means a smaller id, then
+    an earlier word.  NULL texts stay NULL with no lines; rows that repeat both
+    id and text count as one document.
     """
-    runs = repeated_runs(docs, id_col, text_col, min_words)
-    deleted = materialise(runs.groupBy("row_key").agg(F.array_distinct(F.flatten(F.collect_set(
-        F.sequence("start", F.col("end") - 1)))).alias("deleted")), "deleted-lines")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row_key"))
-    rows = rows.join(deleted, "row_key", "left").withColumn("lines", split_lines(F.col("text")))
-    gone = F.coalesce("deleted", F.array().cast("array<int>"))
-    left = F.array_join(F.filter("lines", lambda line, i: ~F.array_contains(gone, i)), "")
-    return rows.select(F.col("id").alias(id_col), F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
-                       F.size(gone).alias("n_deleted"), F.when(F.size(gone) > 0, left).otherwise(F.col("text")).alias("text"))
+    passages = materialise(repeated_passages(rows, min_words).groupBy("row_key").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("passages")), "passages")
+    rows = rows.join(passages, "row_key", "left").withColumn(
+        "words", F.when(F.col("passages").isNotNull(), F.regexp_extract_all("text", F.lit(r"\S+\s*"), F.lit(0))))
+    gone = F.flatten(F.transform("passages", lambda p, k: F.sequence(
+        F.greatest(p["start"], F.get("passages", k - 1)["end"]), p["end"] - 1)))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("words") - 1), gone)
+    left = F.concat(F.regexp_extract("text", r"^\s*", 0), F.array_join(F.transform(kept, lambda i: F.get("words", i)), ""))
+    rows = rows.select("id", "text", F.when(F.col("passages").isNotNull(), left).alias("left"),
+                       F.coalesce(count_lines(F.col("text")), F.lit(0)).alias("n_lines"))
+    return rows.select(F.col("id").alias(id_col), "n_lines",
+                       F.when(F.col("left").isNotNull(), F.col("n_lines") - count_lines(F.col("left"))).otherwise(0).alias("n_deleted"),
+                       F.coalesce("left", "text").alias("text"))

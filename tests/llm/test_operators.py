@@ -182,6 +182,39 @@ def test_later_passages_are_deleted(spark):
     assert left == {0: texts[0], 1: "Other start.\nOther end.", 2: texts[2], 3: None, 4: ""}
 
 
+def sentence(seed, n):
+    return " ".join(words(seed, n)) + "."
+
+
+def test_passages_may_begin_and_end_inside_lines(spark):
+    passage = f"{' '.join(words(1, 15))}. {sentence(2, 12)} {sentence(3, 12)} {' '.join(words(4, 15))}"
+    texts = [f"Before {passage} after it.", f"  Something else {passage} ends otherwise."]
+    left = {r.doc_id: r.text for r in line_dedup.delete_repeats(table(spark, texts)).collect()}
+    assert left == {0: texts[0], 1: "  Something else ends otherwise."}
+
+
+def test_every_repeated_window_is_deleted(spark):
+    pick, texts = random.Random(5), [*ODD, "a " * 40, "a b " * 30]
+    for _ in range(60):
+        text = [pick.choice("abc") for _ in range(pick.randrange(40))]
+        for _ in range(pick.randrange(3)):
+            other = (pick.choice(texts) or "").split()
+            start = pick.randrange(len(other) + 1)
+            text += other[start:start + pick.randrange(25)] + [pick.choice("abc")]
+        texts.append(" ".join(text))
+    for size in (1, 7, 12):
+        seen, expected = set(), {}
+        for i, text in enumerate(texts):
+            w, gone = (text or "").split(), set()
+            for k in range(len(w) - size + 1):
+                if tuple(w[k:k + size]) in seen:
+                    gone |= set(range(k, k + size))
+                seen.add(tuple(w[k:k + size]))
+            expected[i] = [x for k, x in enumerate(w) if k not in gone]
+        rows = line_dedup.delete_repeats(table(spark, texts), min_words=size).collect()
+        assert {r.doc_id: (r.text or "").split() for r in rows} == expected
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame([
         (1, 1, "a", "add", '{"y": 2, "x": 1}', []), (1, 3, "b", "add", '{"x": "1"}', ["a"]),
