@@ -215,6 +215,14 @@ def test_every_repeated_window_is_deleted(spark):
         assert {r.doc_id: (r.text or "").split() for r in rows} == expected
 
 
+def test_passages_of_common_lines_are_deleted(spark):
+    lines = [sentence(s, 18) for s in range(3)]
+    unrelated = " ".join(f"{line} {sentence(10 + i, 9)}" for i, line in enumerate(lines))
+    texts = [unrelated, f"One start. {' '.join(lines)} One end.", f"Other opening. {' '.join(lines)} Other end."]
+    left = {r.doc_id: r.text for r in line_dedup.delete_repeats(table(spark, texts)).collect()}
+    assert left == {0: texts[0], 1: texts[1], 2: "Other opening. Other end."}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame([
         (1, 1, "a", "add", '{"y": 2, "x": 1}', []), (1, 3, "b", "add", '{"x": "1"}', ["a"]),
