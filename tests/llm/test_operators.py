@@ -223,6 +223,15 @@ def test_passages_of_common_lines_are_deleted(spark):
     assert left == {0: texts[0], 1: texts[1], 2: "Other opening. Other end."}
 
 
+def test_passages_of_few_long_lines_are_deleted(spark):
+    texts = []
+    for side in (0, 1000):
+        texts += [" ".join([sentence(side + s, 8), sentence(side + s + 100, 9), sentence(-s, 24), sentence(-s - 100, 31),
+                            sentence(side + s + 200, 8), sentence(side + s + 300, 9)]) for s in range(1, 13)]
+    rows = line_dedup.delete_repeats(table(spark, texts)).collect()
+    assert {r.doc_id: len(r.text.split()) for r in rows} == {i: 89 if i < 12 else 34 for i in range(24)}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame([
         (1, 1, "a", "add", '{"y": 2, "x": 1}', []), (1, 3, "b", "add", '{"x": "1"}', ["a"]),
