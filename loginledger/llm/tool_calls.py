@@ -2,12 +2,13 @@
 
 Calls and results are joined by conversation and call id, ordered so that every
 call follows those it builds on, checked against the tools' parameters, and
-serialised with sorted keys.  Everything runs as built-in expressions.
+serialised with sorted keys.  Other turns are written beside them, so that no
+text of a conversation is lost.  Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginledger.llm.storage import materialise
@@ -37,22 +38,38 @@ def call_depths(calls: DataFrame) -> DataFrame:
     return depths
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
-    """One row per call with its result, problems and canonical JSON.
+def write_messages(messages: DataFrame) -> DataFrame:
+    """Rows like those of calls for ``messages``: ``conv_id, turn, call_id, role, content, problems``."""
+    written = F.to_json(F.struct("content", "role"), {"ignoreNullFields": "false"})
+    return messages.select("conv_id", "turn", "call_id", F.lit(None).cast("int").alias("depth"), "problems", written.alias("json"))
+
+
+def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """One row per call with its result, problems and canonical JSON, and one per other turn.
 
     ``calls``: ``conv_id, turn, call_id, name, arguments`` (JSON text), ``after``
     (ids of calls it builds on).  ``results``: ``conv_id, turn, call_id,
     content``; of several for one call the first counts.  ``parameters``:
     ``tool, parameter, type`` (as ``schema_of_variant`` names it) and ``required``.
+    ``messages``: ``conv_id, turn, role, content`` of turns that are neither.
+    Messages, and results that no call takes, get rows of their own.
 
     Returns ``conv_id, turn, call_id, depth, problems, json``.  Ordered by depth
     and turn, every call follows those it builds on.  Calls without a known id
     are kept without depth or result.
     """
-    answers = results.where("call_id is not null").groupBy(*KEY).agg(F.min_by("content", "turn").alias("content"), F.lit(True).alias("answered"))
+    called = calls.select(*KEY, F.lit(True).alias("called")).distinct()
+    results = materialise(results.select("conv_id", "turn", "call_id", "content").join(called, KEY, "left").withColumn(
+        "place", F.row_number().over(Window.partitionBy(*KEY).orderBy("turn", "content"))), "results")
+    answers = results.where("called and place = 1").select(*KEY, "content", F.lit(True).alias("answered"))
+    others = results.where("called is null or place > 1").withColumn("role", F.lit("tool")).withColumn(
+        "problems", F.array(F.when(F.col("called"), "call has a result").otherwise("no call")))
+    if messages is not None:
+        others = others.unionByName(messages.withColumn("call_id", F.lit(None).cast("string"))
+                                    .withColumn("problems", F.array().cast("array<string>")), allowMissingColumns=True)
     tools = parameters.groupBy(F.col("tool").alias("name")).agg(
         F.collect_list(F.struct("parameter", "type", "required")).alias("expected"))
-    joined = (calls.select("conv_id", "turn", "call_id", "name", "arguments").join(materialise(answers, "answers"), KEY, "left")
+    joined = (calls.select("conv_id", "turn", "call_id", "name", "arguments").join(answers, KEY, "left")
               .join(call_depths(calls), KEY, "left").join(tools, "name", "left")
               .withColumn("given", F.expr("try_parse_json(arguments)"))
               .withColumn("values", F.expr("try_cast(given as map<string, variant>)")))
@@ -67,4 +84,5 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
                            k -> concat('unexpected ', k)), array()))))""")
     written = F.to_json(F.struct(F.col("given").alias("arguments"), F.col("call_id").alias("id"), "name",
                                  F.col("content").alias("result")), {"ignoreNullFields": "false"})
-    return joined.select("conv_id", "turn", "call_id", "depth", problems.alias("problems"), written.alias("json"))
+    return joined.select("conv_id", "turn", "call_id", "depth", problems.alias("problems"), written.alias("json")).union(
+        write_messages(others))

@@ -246,6 +246,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert [rows[c].depth for c in "abcpq"] == [0, 1, 2, None, None]
 
 
+def test_turns_beside_tool_calls_are_kept(spark):
+    calls = spark.createDataFrame([(1, 1, "a", "add", "{}", [])],
+                                  "conv_id long, turn long, call_id string, name string, arguments string, after array<string>")
+    results = spark.createDataFrame([(1, 3, "a", "late"), (1, 2, "a", "3"), (1, 4, "b", "lost"), (1, 5, None, "odd")],
+                                    "conv_id long, turn long, call_id string, content string")
+    parameters = spark.createDataFrame([], "tool string, parameter string, type string, required boolean")
+    messages = spark.createDataFrame([(1, 0, "system", "Be brief."), (1, None, None, None)],
+                                     "conv_id long, turn long, role string, content string")
+    rows = {(r.turn, r.call_id, r.json, *r.problems) for r in tool_calls.link_tool_calls(calls, results, parameters, messages).collect()}
+    assert rows == {(1, "a", '{"arguments":{},"id":"a","name":"add","result":"3"}', "unknown tool"),
+                    (3, "a", '{"content":"late","role":"tool"}', "call has a result"),
+                    (4, "b", '{"content":"lost","role":"tool"}', "no call"), (5, None, '{"content":"odd","role":"tool"}', "no call"),
+                    (0, None, '{"content":"Be brief.","role":"system"}'), (None, None, '{"content":null,"role":null}')}
+
+
 def test_parity_sketches_never_part_similar_sets():
     rng = np.random.default_rng(3)
     for n in (1, 7, 60, 64, 65, 500, 3000):
