@@ -1,7 +1,7 @@
 """Find credentials in texts by fixed rules and by learned formats.
 
 The fixed rules find values assigned to a telling name, access key ids and
-long hexadecimal strings.  What they find in a sample serves as labelled
+long hexadecimal strings.  What they find in all texts serves as labelled
 credentials: a probabilistic automaton is inferred from them and another from
 ordinary long words.  Every long run of credential characters in every text is
 then scored by how much likelier the first makes it.
@@ -27,7 +27,7 @@ HEX_STRING = re.compile(r"[0-9a-f]{32,}")
 #: Runs of credential characters that are long enough to be scored.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
 MIN_ASSIGNED = 8
-#: About so many documents are searched for labelled credentials.
+#: About so many documents are searched for ordinary words.
 SAMPLE_DOCUMENTS = 20_000
 #: At most so many credentials, and as many ordinary words, are learned from.
 MAX_EXAMPLES = 1_000
@@ -90,27 +90,28 @@ def find_secrets(text: str, model: FormatModel | None = None) -> list[Span]:
 
 def infer_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   sample_documents: int = SAMPLE_DOCUMENTS, max_examples: int = MAX_EXAMPLES) -> FormatModel:
-    """Learn the automata from about ``sample_documents`` rows, chosen by a hash of their id.
+    """Learn the automata from credentials of all rows and ordinary words of about ``sample_documents``.
 
-    Without any labelled credential the model finds nothing.
+    Both are chosen by hashes, at most ``max_examples`` of each.  Without any labelled credential the model finds nothing.
     """
-    def examples(texts: list[str | None]):
-        found = set()
-        for text in filter(None, texts):
-            spans = find_secrets(text)
-            for start, end, kind in spans:
-                value = ASSIGNMENT.fullmatch(text[start:end])[2] if kind == "assign" else text[start:end]
-                found.add((True, value))
-            found |= {(False, m[0]) for m in CANDIDATE.finditer(text)
-                      if all(end <= m.start() or start >= m.end() for start, end, _ in spans)}
-        rows = sorted(found)
-        return [0] * len(rows), ([r[0] for r in rows], [r[1] for r in rows])
+    def examples(secret: bool):
+        def find(texts: list[str | None]):
+            found = set()
+            for text in filter(None, texts):
+                spans = find_secrets(text)
+                if secret:
+                    found |= {ASSIGNMENT.fullmatch(text[start:end])[2] if kind == "assign" else text[start:end]
+                              for start, end, kind in spans}
+                else:
+                    found |= {m[0] for m in CANDIDATE.finditer(text)
+                              if all(end <= m.start() or start >= m.end() for start, end, _ in spans)}
+            return [0] * len(found), [sorted(found)]
+        return find
 
     share = min(1.0, sample_documents / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1_000_000)) < int(share * 1_000_000))
-    values = map_texts(sample, text_col, [], {"secret": "boolean", "value": "string"}, examples).distinct()
-    chosen = [[r["value"] for r in values.where(F.col("secret") == secret)
-               .orderBy(F.xxhash64("value"), "value").limit(max_examples).collect()] for secret in (True, False)]
+    chosen = [[r["value"] for r in map_texts(rows, text_col, [], {"value": "string"}, examples(secret)).distinct()
+               .orderBy(F.xxhash64("value"), "value").limit(max_examples).collect()] for rows, secret in ((docs, True), (sample, False))]
     if not chosen[0]:
         return FormatModel(None, None)
     secrets, ordinary = chosen

@@ -142,6 +142,14 @@ def test_secrets_by_rule_and_by_format(spark):
     assert redacted[303] == "[REDACTED] [REDACTED]" and redacted[302] is None
 
 
+def test_formats_are_learned_from_rare_credentials(spark):
+    keys = [hashlib.sha1(str(i).encode()).hexdigest()[:20].upper() + "-" + str(i) for i in range(100)]
+    texts = [f"ordinaryconnectedwords{'abcdefg'[i % 7]} and more" for i in range(400)]
+    texts += [" ".join(f"api_key = {key}" for key in keys[1:]), f"bare {keys[0]} value"]
+    model = secret_scan.infer_formats(table(spark, texts), sample_documents=40)
+    assert [s[2] for s in secret_scan.find_secrets(texts[401], model)] == ["format"]
+
+
 def test_automaton_merges_what_repeats():
     model = Automaton(["ab" * n for n in range(1, 40)] * 20)
     assert model.states < 20
