@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginledger.llm import byte_bpe, exact_dedup, line_dedup, packing, quality, secret_scan, shingle_join, token_files, toxicity
+from loginledger.llm import (byte_bpe, collocations, exact_dedup, filter_audit, line_dedup, packing, quality, secret_scan,
+                             shingle_join, simhash, token_files, toxicity)
 from loginledger.llm.storage import read_table
 from loginledger.session import scratch_path
 
@@ -83,3 +84,19 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that repeat an earlier one."""
     return line_dedup.delete_repeats(read_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every order of applying them, per language."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"),
+                                      part_col="lang")
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of near duplicates, by fingerprints of three-word shingles."""
+    return simhash.link_fingerprints(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most strongly associated phrases of every language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
