@@ -13,11 +13,12 @@ with a frequent one are merely counted in vain.
 
 from __future__ import annotations
 
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,10 +30,12 @@ from loginledger.llm.text_batches import share_package
 LONGEST = 5
 #: Sequences that the tries of a task hold before they spill.
 ROOM = 400_000
+#: Phrases of spilled subtrees that are handed on together, or one larger subtree.
+RUN_ROWS = 100_000
 #: Words that a task has numbered before it spills all and starts anew.
 VOCABULARY = 1_000_000
 #: Bytes of text that are numbered and counted at once, or one longer text.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 6_000_000
 #: Bits of the map of frequent words or pairs.  More of them spare work on larger corpora.
 FILTER_BITS = 1 << 26
 SEED = 42
@@ -49,7 +52,7 @@ class Words(dict):
 
     def __init__(self):
         super().__init__({b".": 0})
-        self.names, self.hashes = [b"."], [0]
+        self.names, self.hashes = [b"."], array("Q", [0])
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.names)
@@ -58,6 +61,18 @@ class Words(dict):
         return number
 
 
+def word_ids(text: bytes, words: Words) -> np.ndarray:
+    """Numbers of the words of ``text`` in order, with a 0 between pieces."""
+    data = np.frombuffer(text.translate(_TABLE).replace(b".", b" . ") + b" ", dtype=np.uint8)
+    inside = (data != 32) & (data != 9)
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    offsets = np.r_[0, np.cumsum(edges[1::2] - edges[::2])].astype(np.int32)
+    found = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+    coded = found.dictionary_encode()
+    distinct = np.array([words[w] for w in coded.dictionary.to_pylist()], dtype=np.uint32)
+    return distinct[coded.indices.to_numpy()]
+
+
 def frequent_bits(frequent: DataFrame) -> np.ndarray:
     """Bitmap of the ``phrase`` values, which have one or two words, by their words' hashes."""
     words = F.split("phrase", " ")
@@ -100,25 +115,24 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, bits: np.ndarray
 
         def spilled(keep: float) -> Iterator[pa.RecordBatch]:
             for part, trie in tries.items():
+                held: list[tuple[bytes, int]] = []
                 for subtree in trie.spill(int(trie.size * keep)):
-                    rows = sorted((b" ".join([words.names[i] for i in np.frombuffer(p, np.uint32).tolist()]), n) for p, n in subtree)
-                    phrases = pa.array([p for p, _ in rows], pa.binary()).cast(pa.string())
-                    yield pa.RecordBatch.from_arrays([pa.array([part] * len(rows), pa.string()), phrases,
-                                                      pa.array([n for _, n in rows], pa.int64())], ["part", "phrase", "n"])
+                    held += subtree
+                    if len(held) >= RUN_ROWS:
+                        yield sorted_run(part, held, words)
+                        held = []
+                if held:
+                    yield sorted_run(part, held, words)
 
         for part, text in chunks_by_part(batches):
-            found = text.translate(_TABLE).replace(b".", b" . ").split()
-            ids = np.fromiter(map(words.__getitem__, found), dtype=np.uint32, count=len(found))
-            fits = countable(ids, np.array(words.hashes, dtype=np.uint64), shortest, shared.value)
+            ids = word_ids(text, words)
+            fits = countable(ids, np.array(words.hashes), shortest, shared.value)
             trie = tries.setdefault(part, PhraseTrie())
             for length in range(shortest, longest + 1):
                 starts = fits[:max(0, len(ids) - length + 1)].copy()
                 for i in range(1, length - 1):
                     starts &= fits[i:i + len(starts)]
-                at = np.flatnonzero(starts)
-                grams = np.stack([ids[at + i] for i in range(length)], axis=1)
-                for phrase, n in Counter(grams.view(f"V{4 * length}").ravel().tolist()).items():
-                    trie.add(phrase, n)
+                add_phrases(trie, ids, np.flatnonzero(starts), length)
             if len(words) > VOCABULARY:
                 yield from spilled(0)
                 words, tries = Words(), {}
@@ -130,6 +144,40 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, bits: np.ndarray
     return runs.repartitionByRange("part", "phrase").groupBy("part", "phrase").agg(F.sum("n").alias("n"))
 
 
+def add_phrases(trie: PhraseTrie, ids: np.ndarray, at: np.ndarray, length: int) -> None:
+    """Count the phrases of ``length`` words that start at the places ``at``, one first word after another."""
+    if not len(at):
+        return
+    if length == 1:
+        found, times = np.unique(ids[at], return_counts=True)
+        trie.add(b"", dict(zip(found.view("V4").tolist(), times.tolist())))
+        return
+    at = at[np.argsort(ids[at], kind="stable")]
+    rests = np.stack([ids[at + i] for i in range(1, length)], axis=1).view(f"V{4 * (length - 1)}").ravel().tolist()
+    firsts = ids[at]
+    edges = np.flatnonzero(np.r_[True, firsts[1:] != firsts[:-1], True])
+    for first, start, end in zip(firsts[edges[:-1]].view("V4").tolist(), edges.tolist(), edges[1:].tolist()):
+        trie.add(first, rests[start:end])
+
+
+def sorted_run(part: str, phrases: list[tuple[bytes, int]], words: Words) -> pa.RecordBatch:
+    """``part, phrase, n`` of phrases given by word ids, sorted by their text."""
+    names = pa.array(words.names, pa.binary())
+    by_length: dict[int, tuple[list[bytes], list[int]]] = {}
+    for phrase, n in phrases:
+        texts, counts = by_length.setdefault(len(phrase) // 4, ([], []))
+        texts.append(phrase)
+        counts.append(n)
+    tables = []
+    for length, (texts, counts) in by_length.items():
+        ids = np.frombuffer(b"".join(texts), dtype=np.uint32).reshape(-1, length)
+        columns = [names.take(pa.array(ids[:, i])) for i in range(length)]
+        tables.append(pa.table({"phrase": pc.binary_join_element_wise(*columns, b" "), "n": pa.array(counts, pa.int64())}))
+    run = pa.concat_tables(tables).sort_by("phrase").combine_chunks()
+    return pa.RecordBatch.from_arrays([pa.array([part] * len(run), pa.string()), run["phrase"].combine_chunks().cast(pa.string()),
+                                       run["n"].combine_chunks()], ["part", "phrase", "n"])
+
+
 def chunks_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """(part, its texts joined by full stops), about CHUNK_BYTES at a time."""
     held: dict[str, list[bytes]] = {}

@@ -143,10 +143,11 @@ def test_all_near_fingerprints_are_connected(spark, monkeypatch, bucket_rows):
 
 def test_trie_keeps_counts_when_it_bursts_and_spills():
     pick, trie, counts, spilled = random.Random(2), PhraseTrie(burst_size=5), Counter(), Counter()
-    for _ in range(5000):
-        phrase = b"".join(pick.randrange(6).to_bytes(4, "little") for _ in range(pick.randrange(1, 6)))
-        trie.add(phrase)
-        counts[phrase] += 1
+    for _ in range(1500):
+        first, length = pick.randrange(6).to_bytes(4, "little"), pick.randrange(1, 5)
+        rests = [b"".join(pick.randrange(6).to_bytes(4, "little") for _ in range(length)) for _ in range(pick.randrange(1, 6))]
+        trie.add(first, rests)
+        counts.update(first + rest for rest in rests)
         if trie.size > 700:
             for subtree in trie.spill(300):
                 assert len({p[:4] for p, _ in subtree}) == 1
