@@ -196,9 +196,8 @@ def encode_int_hex(n: Column) -> Column:
 
 
 def encode_string_hex(s: Column) -> Column:
-    """Hex of an Avro ``string``: byte length then UTF-8 bytes."""
-    utf8 = F.encode(s, "UTF-8")
-    return F.concat(varint_hex(_zigzag(F.length(utf8))), F.hex(utf8))
+    """Hex of an Avro ``string``: byte length then the text's bytes, unchanged."""
+    return F.concat(varint_hex(_zigzag(F.octet_length(s))), F.hex(s.cast("binary")))
 
 
 def encode_record_hex(schema: RecordSchema, columns: dict[str, Column]) -> Column:

@@ -16,8 +16,11 @@ _LOGIN = T.StructType([
     T.StructField("timestamp", T.StringType()),
     T.StructField("browser_info", T.StringType()),
 ])
-# A message is parsed inside an envelope, whose end is only read if the message is complete and alone.
+# A message is parsed inside two envelopes, as a value and as the only item of a list.  Text that closes one of them
+# early and opens something else does not fit the other, so both end only if the message is complete and alone.
 _ENVELOPE = T.StructType([T.StructField("v", _LOGIN), T.StructField("end", T.BooleanType())])
+_LIST_ENVELOPE = T.StructType([T.StructField("v", T.ArrayType(_LOGIN)), T.StructField("end", T.BooleanType())])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A number in one of the three fields; in quotes it keeps its literal text.
 _BARE_NUMBER = (r'("(?:user_id|timestamp|browser_info)"\s*:\s*)'
                 r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])")
@@ -39,10 +42,11 @@ def payload_text(value: Column) -> Column:
 def parse_login_json(value: Column) -> Column:
     """Struct of user_id, timestamp, browser_info text plus the JSON-object flag ``is_object``."""
     quoted = F.regexp_replace(payload_text(value), _BARE_NUMBER, '$1"$2"')
-    envelope = F.from_json(F.concat(F.lit('{"v":'), quoted, F.lit(',"end":true}')), _ENVELOPE,
-                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    envelope = F.from_json(F.concat(F.lit('{"v":'), quoted, F.lit(',"end":true}')), _ENVELOPE, _STRICT)
+    listed = F.from_json(F.concat(F.lit('{"v":['), quoted, F.lit('],"end":true}')), _LIST_ENVELOPE, _STRICT)
     parsed = envelope["v"]
-    is_object = parsed.isNotNull() & F.coalesce(envelope["end"], F.lit(False))
+    alone = F.coalesce(envelope["end"] & listed["end"] & (F.size(listed["v"]) == 1), F.lit(False))
+    is_object = parsed.isNotNull() & alone
     return F.struct(
         F.when(is_object, parsed["user_id"]).alias("user_id"),
         F.when(is_object, parsed["timestamp"]).alias("timestamp"),

@@ -14,7 +14,7 @@ volume, and then work in (user, time bucket) partitions:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginledger.session import checkpoint_root
@@ -37,7 +37,8 @@ def per_second(logins: DataFrame, user: str = "user_id", ts: str = "timestamp",
 def with_halo_buckets(df: DataFrame, ts: str, width: int, before: int, after: int) -> DataFrame:
     """Assign each row to its bucket, plus context copies for neighbouring buckets.
 
-    Adds ``bucket`` and ``native`` (False on context copies).  A row is copied
+    Adds ``bucket``, ``at`` (seconds since the bucket's start, which no login time
+    can overflow) and ``native`` (False on context copies).  A row is copied
     into the previous bucket when it lies within ``after`` seconds of its
     bucket's start, and into the next bucket when it lies within ``before``
     seconds of its bucket's end, which is all a window of
@@ -45,17 +46,14 @@ def with_halo_buckets(df: DataFrame, ts: str, width: int, before: int, after: in
     """
     if before > width or after > width:
         raise ValueError("window reach must not exceed the bucket width")
-    t = F.col(ts)
-    b = F.floor(t / width)
-    start = b * width
-    copies = F.array(
-        F.struct(b.alias("bucket"), F.lit(True).alias("native")),
-        F.when(t < start + after, F.struct((b - 1).alias("bucket"), F.lit(False).alias("native"))),
-        F.when(t >= start + width - before, F.struct((b + 1).alias("bucket"), F.lit(False).alias("native"))),
-    )
+    b, at = F.floor(F.col(ts) / width), F.pmod(F.col(ts), F.lit(width))
+
+    def copy(shift: int) -> Column:
+        return F.struct((b + shift).alias("bucket"), (at - shift * width).alias("at"), F.lit(shift == 0).alias("native"))
+
+    copies = F.array(copy(0), F.when(at < after, copy(-1)), F.when(at >= width - before, copy(1)))
     exploded = df.withColumn("_copy", F.explode(F.filter(copies, lambda c: c.isNotNull())))
-    return exploded.select("*", F.col("_copy.bucket").alias("bucket"),
-                           F.col("_copy.native").alias("native")).drop("_copy")
+    return exploded.select("*", "_copy.*").drop("_copy")
 
 
 def sessions(logins: DataFrame, gap: int = 1800, user: str = "user_id", ts: str = "timestamp",
@@ -79,7 +77,8 @@ def sessions(logins: DataFrame, gap: int = 1800, user: str = "user_id", ts: str
              .select(user, "bucket", "prev_last"))
     sec = sec.join(edges, [user, "bucket"])
     prev = F.coalesce(F.col("local_prev"), F.col("prev_last"))
-    sec = sec.withColumn("is_start", prev.isNull() | (F.col(ts) - prev > gap))
+    # A gap too large for a number is NULL, and a gap all the same.
+    sec = sec.withColumn("is_start", F.coalesce(F.try_subtract(F.col(ts), prev) > gap, F.lit(True)))
 
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sec = sec.withColumn("local_start", F.last(F.when(F.col("is_start"), F.col(ts)), ignorenulls=True).over(running))
@@ -104,12 +103,12 @@ def densest_span(logins: DataFrame, span: int = 60, user: str = "user_id", ts: s
     """
     sec = per_second(logins, user, ts)
     halo = with_halo_buckets(sec, ts, width, before=span - 1, after=0)
-    w = Window.partitionBy(user, "bucket").orderBy(ts).rangeBetween(-(span - 1), 0)
+    w = Window.partitionBy(user, "bucket").orderBy("at").rangeBetween(-(span - 1), 0)
     counted = halo.withColumn("in_span", F.sum("n").over(w)).where("native")
-    best = F.max(F.struct(F.col("in_span"), (-(F.col(ts) - (span - 1))).alias("neg_start")))
+    best = F.max(F.struct(F.col("in_span"), F.bitwise_not(F.col(ts)).alias("earliest")))
     return (counted.groupBy(user).agg(best.alias("b"))
             .select(user, F.col("b.in_span").cast("long").alias("max_per_span"),
-                    (-F.col("b.neg_start")).cast("long").alias("span_start")))
+                    F.try_subtract(F.bitwise_not(F.col("b.earliest")), F.lit(span - 1).cast("long")).alias("span_start")))
 
 
 def mixed_neighbourhood(logins: DataFrame, attr: str, reach: int, user: str = "user_id",
@@ -122,6 +121,6 @@ def mixed_neighbourhood(logins: DataFrame, attr: str, reach: int, user: str = "u
     """
     sec = per_second(logins, user, ts, (attr,))
     halo = with_halo_buckets(sec, ts, width, before=reach, after=reach)
-    w = Window.partitionBy(user, "bucket").orderBy(ts).rangeBetween(-reach, reach)
+    w = Window.partitionBy(user, "bucket").orderBy("at").rangeBetween(-reach, reach)
     flagged = halo.withColumn("mixed", F.min(attr).over(w) != F.max(attr).over(w)).where("native")
     return flagged.select(user, ts, attr, "n", "mixed")

@@ -8,6 +8,10 @@ the same checkpoint resumes where it stopped.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from loginledger.session import scratch_path, use_utc
 from loginledger.sources.topics import table_path
 from loginledger.streaming import jobs
 from loginledger.streaming import serving_table as st
+from loginledger.streaming.index_service import ConnectorIndex, FolderIndex, start_index_service
+from loginledger.streaming.slices import arrival_slice, feed, slice_topic, watched_files
 
 
 #: Files of a topic that one micro-batch reads at most; all files are read, in several batches.
@@ -89,15 +95,66 @@ def stream_json_logins(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_appended(spark, target).select(*jobs.JSON_RECORD_COLUMNS)
 
 
-def monthly_count_emissions(spark: SparkSession, topic_path: str, registry_table: DataFrame,
-                            max_files_per_trigger: int = 1) -> DataFrame:
-    """Rows an update-mode monthly count emits per micro-batch: batch_id, month, running total.
+def monthly_index_service(spark: SparkSession, folder: str, index: FolderIndex | ConnectorIndex | None = None,
+                          checkpoint: str | None = None, interval: str = "1 second") -> DataFrame:
+    """Run the index service until it has taken up the whole topic, stop it and return the stored documents.
+
+    A lasting deployment calls ``start_index_service`` itself and leaves the query running.
+    """
+    use_utc(spark)
+    index = index or FolderIndex(scratch_path(spark, "monthly-index"))
+    service = start_index_service(spark, _source(spark, folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
+                                  index, checkpoint or scratch_path(spark, "monthly-index-checkpoint"), interval)
+    try:
+        service.processAllAvailable()
+    finally:
+        service.stop()
+    return index.read(spark)
+
+
+def monthly_count_emissions(spark: SparkSession, folder: str) -> DataFrame:
+    """What the running monthly count emits when the topic arrives month by month, one micro-batch each.
 
-    The topic folder is read ``max_files_per_trigger`` files at a time, so each
-    file is one micro-batch; the serving table's write log is the emission record.
+    Returns ``batch_id``, ``month`` and ``total_logins`` of every month that a batch changed.
     """
     use_utc(spark)
-    target = scratch_path(spark, "emissions")
-    source = jobs.StreamSource(path=topic_path, max_files_per_trigger=max_files_per_trigger)
-    jobs.monthly_counts(spark, source, registry_table, target, scratch_path(spark, "emissions-checkpoint"))
+    slices, watched = slice_topic(tables.avro_topic(spark, folder)), scratch_path(spark, "arriving-topic")
+    target, checkpoint = scratch_path(spark, "emissions"), scratch_path(spark, "emissions-checkpoint")
+    running = None
+    try:
+        for _ in feed(spark, slices, watched):
+            if running is None:
+                counts = jobs.monthly_totals(spark, jobs.StreamSource(path=watched_files(watched)), tables.registry_table(spark, folder))
+                running = (counts.writeStream.outputMode("update").foreachBatch(st.UpsertSink(target))
+                           .option("checkpointLocation", checkpoint).start())
+            running.processAllAvailable()
+    finally:
+        if running is not None:
+            running.stop()
+    if running is None:
+        return spark.createDataFrame([], "batch_id long, month string, total_logins long")
     return st.read_log(spark, target).select("batch_id", "month", "total_logins")
+
+
+def stream_restart_equivalence(spark: SparkSession, folder: str, cuts: Sequence[dt.datetime] | None = None) -> DataFrame:
+    """Monthly totals of a stream that is stopped and restarted after every slice of the topic.
+
+    The topic is cut by arrival at ``cuts``, or into calendar months.  After every stop the served
+    documents must equal a batch count of all slices so far; a difference ends the job with an error.
+    """
+    use_utc(spark)
+    slices, watched = slice_topic(tables.avro_topic(spark, folder), cuts), scratch_path(spark, "arriving-topic")
+    target, checkpoint = scratch_path(spark, "restarted"), scratch_path(spark, "restarted-checkpoint")
+    arrived = tables.monthly(spark, folder).withColumnRenamed("timestamp", "event_time").withColumnRenamed("broker_time", "timestamp")
+    expected = {}
+    for r in arrived.groupBy(arrival_slice(cuts).alias("slice"), "month").count().collect():
+        expected.setdefault(r["slice"], {})[r["month"]] = r["count"]
+    totals: Counter = Counter()
+    served = spark.createDataFrame([], "month string, total_logins long")
+    for name in feed(spark, slices, watched):
+        served = run_monthly(spark, jobs.StreamSource(path=watched_files(watched)), tables.registry_table(spark, folder), target, checkpoint)
+        totals.update(expected.get(name, {}))
+        found = {r["month"]: r["total_logins"] for r in served.collect()}
+        if found != dict(totals):
+            raise AssertionError(f"after slice {name} the stream serves {found}, a batch count gives {dict(totals)}")
+    return served

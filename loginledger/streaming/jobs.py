@@ -70,6 +70,13 @@ def avro_logins_stream(spark: SparkSession, source: StreamSource, registry: Sche
     return avro_decoded(source.open(spark), registry)
 
 
+def monthly_totals(spark: SparkSession, source: StreamSource, registry_table: DataFrame) -> DataFrame:
+    """Stream of decodable logins counted by event month."""
+    registry = SchemaRegistry.from_table(registry_table, [VALUE_SUBJECT])
+    rows = avro_logins_stream(spark, source, registry).where(F.col("decode_error").isNull())
+    return with_event_month(rows).groupBy("month").agg(F.count(F.lit(1)).alias("total_logins"))
+
+
 def monthly_counts(spark: SparkSession, source: StreamSource, registry_table: DataFrame | None,
                    target: str, checkpoint: str, fmt: str = "avro", keys: tuple[str, ...] = ("month",),
                    distinct_positions: bool = False, available_now: bool = True) -> StreamingQuery:
