@@ -35,7 +35,7 @@ MAX_FREQUENT = 100_000
 #: Columns with more sets than this are spread over tasks instead of being multiplied in one.
 WIDE = 200
 #: Entries of the matrix that one block holds on average.
-BLOCK_ENTRIES = 2_000_000
+BLOCK_ENTRIES = 500_000
 #: Bits of the filter that keeps texts nobody asks for out of a shuffle; it takes 64 of them a row.
 FILTER_BITS = 1 << 24
 #: Two sets a and b are similar if 7 * |a & b| >= 3 * (|a| + |b|), that is, at a Jaccard index of 0.75.
