@@ -8,7 +8,7 @@ gives the UTC-instant alternative.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loginledger.functions import avro as av
@@ -117,9 +117,12 @@ def json_to_avro_migration(spark: SparkSession, folder: str, topic: str | None =
     """Re-publish usable JSON logins as unkeyed framed Avro messages (first value schema version)."""
     from loginledger.plans.outbox import append_messages
     migrated = migrate_to_avro(parsed(spark, folder), tables.registry(spark, folder), version=1)
+    # A position that was read several times yields several messages; each gets an offset of its own.
+    copies = migrated.groupBy("partition", "offset").count().agg(F.max("count")).first()[0] or 1
+    copy = F.row_number().over(Window.partitionBy("partition", "offset").orderBy("value"))
     topic = topic or scratch_path(spark, "avro-topic")
     append_messages(migrated.select(F.lit(None).cast("binary").alias("key"), "value",
                                     F.col("partition").cast("int").alias("partition"),
                                     F.current_timestamp().alias("timestamp"),
-                                    F.col("offset").alias("order")), topic, "login-events-avro")
+                                    (F.col("offset") * copies + copy).alias("order")), topic, "login-events-avro")
     return migrated

@@ -20,7 +20,10 @@ from loginledger.session import scratch_path, use_utc
 from loginledger.sources.topics import table_path
 from loginledger.streaming import jobs
 from loginledger.streaming import serving_table as st
+from loginledger.streaming.country_alerts import new_country_alerts, read_alerts
+from loginledger.streaming.handover import COUNTS, start_after_backfill
 from loginledger.streaming.index_service import ConnectorIndex, FolderIndex, start_index_service
+from loginledger.streaming.schema_rollout import RolloutSink
 from loginledger.streaming.slices import arrival_slice, feed, slice_topic, watched_files
 
 
@@ -112,6 +115,16 @@ def monthly_index_service(spark: SparkSession, folder: str, index: FolderIndex |
     return index.read(spark)
 
 
+def new_country_login_alerts(spark: SparkSession, folder: str, target: str | None = None,
+                             checkpoint: str | None = None) -> DataFrame:
+    """Logins from a country that their user had never used before, as written by the alert stream."""
+    use_utc(spark)
+    target = target or scratch_path(spark, "country-alerts")
+    new_country_alerts(spark, _source(spark, folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
+                       target, checkpoint or scratch_path(spark, "country-alerts-checkpoint"))
+    return read_alerts(spark, target)
+
+
 def monthly_count_emissions(spark: SparkSession, folder: str) -> DataFrame:
     """What the running monthly count emits when the topic arrives month by month, one micro-batch each.
 
@@ -136,6 +149,39 @@ def monthly_count_emissions(spark: SparkSession, folder: str) -> DataFrame:
     return st.read_log(spark, target).select("batch_id", "month", "total_logins")
 
 
+def backfill_handover(spark: SparkSession, folder: str, handover: dt.datetime = dt.datetime(2023, 1, 1), path: str | None = None) -> DataFrame:
+    """Monthly totals of a service that counts messages before ``handover`` (UTC) in one batch and streams the rest."""
+    use_utc(spark)
+    path = path or scratch_path(spark, "handover")
+    index = FolderIndex(f"{path}/index", COUNTS)
+    service = start_after_backfill(spark, tables.decodable_topic(spark, folder), _source(spark, folder, tables.AVRO_MESSAGES),
+                                   tables.registry_table(spark, folder), index, f"{path}/checkpoint", f"{path}/history",
+                                   handover.replace(tzinfo=handover.tzinfo or dt.timezone.utc), "1 second")
+    try:
+        service.processAllAvailable()
+    finally:
+        service.stop()
+    return index.read(spark)
+
+
+def schema_rollout_monthly_counts(spark: SparkSession, folder: str, cuts: Sequence[dt.datetime] | None = None) -> DataFrame:
+    """Monthly totals, and how many of the logins had to wait until their schema was registered.
+
+    The topic arrives in slices (``cuts``, or calendar months), so that schemas appear while the stream runs.
+    """
+    use_utc(spark)
+    slices, watched = slice_topic(tables.avro_topic(spark, folder), cuts), scratch_path(spark, "arriving-topic")
+    path = scratch_path(spark, "schema-rollout")
+    index = FolderIndex(f"{path}/index", ("total_logins", "waited"))
+    sink = RolloutSink(lambda: tables.registry_table(spark, folder), path, index)
+    batches = 0
+    for _ in feed(spark, slices, watched):
+        jobs.run(jobs.StreamSource(path=watched_files(watched)).open(spark), sink, f"{path}/checkpoint", "append")
+        batches += 1
+    sink.finish(spark, batches)
+    return index.read(spark)
+
+
 def stream_restart_equivalence(spark: SparkSession, folder: str, cuts: Sequence[dt.datetime] | None = None) -> DataFrame:
     """Monthly totals of a stream that is stopped and restarted after every slice of the topic.
 

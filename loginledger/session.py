@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +59,11 @@ def tune_for_decoding(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.codegen.hugeMethodLimit", CODEGEN_METHOD_LIMIT)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package also where it runs from a source folder."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
+
+
 def path_kind(spark: SparkSession, path: str) -> str | None:
     """'file', 'folder' or None where nothing exists, on whichever file system the path names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from loginledger.streaming import jobs
 
 DOCUMENT_ID = "month"
-DOCUMENT_SCHEMA = "total_logins long, month string"
 
 
 @dataclass
@@ -29,14 +28,16 @@ class FolderIndex:
     never grows beyond one document a month.
     """
     path: str
+    counts: tuple[str, ...] = ("total_logins",)
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        (changed.select("total_logins", DOCUMENT_ID).coalesce(1).write.mode("overwrite")
+        (changed.select(*self.counts, DOCUMENT_ID).coalesce(1).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(DOCUMENT_ID).parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored documents; NULL is the month of logins whose time no calendar holds."""
-        return spark.read.schema(DOCUMENT_SCHEMA).parquet(self.path).select(DOCUMENT_ID, "total_logins")
+        schema = ", ".join([*(f"{c} long" for c in self.counts), f"{DOCUMENT_ID} string"])
+        return spark.read.schema(schema).parquet(self.path).select(DOCUMENT_ID, *self.counts)
 
 
 @dataclass

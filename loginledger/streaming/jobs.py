@@ -64,6 +64,11 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     return query
 
 
+def run(df: DataFrame, sink, checkpoint: str, output_mode: str, available_now: bool = True) -> StreamingQuery:
+    """Start a stream into ``sink``; with ``available_now``, wait until all present messages are taken up."""
+    return _finish(_start(df, sink, checkpoint, output_mode, available_now, None), available_now)
+
+
 def avro_logins_stream(spark: SparkSession, source: StreamSource, registry: SchemaRegistry) -> DataFrame:
     """Decoded login stream; registry schemas are resolved once, before the query starts."""
     tune_for_decoding(spark)
