@@ -2,8 +2,7 @@
 
 Phrases are counted in tries of word ids (``phrase_trie``), one for each task and
 language.  A full trie spills whole subtrees as sorted runs; the runs are then
-merged by ranges of phrases, so that phrases with the same first words
-meet in one partition unless there are too many of them.
+merged in partitions by the first two words of a phrase.
 
 A phrase cannot be more frequent than its parts.  Words are therefore counted first,
 then pairs of frequent words, then longer phrases made of frequent pairs.  What is
@@ -140,8 +139,12 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, bits: np.ndarray
                 yield from spilled(0.5)
         yield from spilled(0)
 
-    runs = materialise(docs.select("part", "text").mapInArrow(run, "part string, phrase string, n long"), "phrase-runs")
-    return runs.repartitionByRange("part", "phrase").groupBy("part", "phrase").agg(F.sum("n").alias("n"))
+    runs = docs.select("part", "text").mapInArrow(run, "part string, phrase string, n long")
+    # A phrase of any length goes where its first two words go.
+    prefix = F.substring_index("phrase", " ", 2)
+    merged = (runs.select("part", prefix.alias("prefix"), F.substr("phrase", F.length(prefix) + 1).alias("rest"), "n")
+              .repartition("part", "prefix").groupBy("part", "prefix", "rest").agg(F.sum("n").alias("n")))
+    return merged.select("part", F.concat("prefix", "rest").alias("phrase"), "n")
 
 
 def add_phrases(trie: PhraseTrie, ids: np.ndarray, at: np.ndarray, length: int) -> None:
