@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from loginledger.plans import streams
-from tests.test_rewrites import SIZES, avro_rows
+from tests.test_rewrites import avro_rows
 
 
 def month(seconds):
