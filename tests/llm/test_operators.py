@@ -4,6 +4,7 @@ All texts, credentials and insults are made up for the tests.
 """
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -11,8 +12,8 @@ import re
 import numpy as np
 import pytest
 
-from loginledger.llm import (byte_bpe, exact_dedup, line_dedup, packing, quality, secret_scan, shingle_join, token_files,
-                             tool_calls, toxicity)
+from loginledger.llm import (byte_bpe, exact_dedup, line_dedup, packing, quality, secret_scan, shingle_join, token_cache,
+                             token_files, tool_calls, toxicity)
 from loginledger.llm.automata import Automaton
 from loginledger.llm.components import connected_components
 
@@ -97,6 +98,24 @@ def test_ids_and_bytes_of_whole_texts(spark, tokenizers):
         assert r.ids == " ".join(map(str, encoding.encode_ordinary(text)))
 
 
+def test_long_white_space_is_encoded_like_short_one(tokenizers):
+    encoding = byte_bpe.load_encoding(f"{tokenizers}/byte_bpe_50k.tiktoken")
+    for run in (" " * 60_000, "\n" * 60_001, " \n\u3000" * 20_000, "\x1c " * 30_000):
+        for text in (run, f"one{run}", f"{run}two", f"one{run}two {run}.", f"one{run}\n"):
+            assert byte_bpe.encode_text(encoding, text) == encoding.encode_ordinary(text)
+    text = "one" + " " * 1_500_000 + "two"
+    assert encoding.decode(byte_bpe.encode_text(encoding, text)) == text
+
+
+def test_words_are_encoded_like_whole_texts(tokenizers):
+    encoder, pick = token_cache.WordEncoder(f"{tokenizers}/byte_bpe_50k.json", max_words=50), random.Random(3)
+    marks = [" ", " ", "  ", "\n", "\t", "a", "b1", "é", "'s", "\u3000", ".", "x" * 50, "word"]
+    texts = [*ODD, *("".join(pick.choices(marks, k=pick.randrange(15))) for _ in range(3000))]
+    for at in range(0, len(texts), 500):
+        for text, ids in zip(texts[at:at + 500], encoder.encode(texts[at:at + 500])):
+            assert np.frombuffer(ids, dtype="<u4").tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_packing_places_every_piece_once(spark, tokenizers):
     texts = [*ODD, *(" ".join(words(s, s * 9)) for s in range(60))]
     rows = packing.pack_documents(table(spark, texts), os.path.join(tokenizers, "byte_bpe_50k.json"), capacity=256).collect()
@@ -246,7 +265,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, 5, "c", "none", "{", ["b", "gone"]), (2, 1, "p", "add", '{"x":1,"y":1}', ["q"]), (2, 2, "q", "add", None, ["p"])],
         "conv_id long, turn long, call_id string, name string, arguments string, after array<string>")
     results = spark.createDataFrame([(1, 2, "a", "3")], "conv_id long, turn long, call_id string, content string")
-    parameters = spark.createDataFrame([("add", "x", "BIGINT", True), ("add", "y", "BIGINT", True)],
+    parameters = spark.createDataFrame([("add", "x", "integer", True), ("add", "y", "number", True)],
                                        "tool string, parameter string, type string, required boolean")
     rows = {r.call_id: r for r in tool_calls.link_tool_calls(calls, results, parameters).collect()}
     assert rows["a"].json == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
@@ -254,6 +273,36 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert [rows[c].depth for c in "abcpq"] == [0, 1, 2, None, None]
 
 
+def test_chains_circles_and_branches_of_calls(spark):
+    pick, after = random.Random(5), {}
+    after |= {(1, f"c{i}"): [f"c{i - 1}"] for i in range(400)}
+    after |= {(2, f"c{i}"): [f"c{pick.randrange(i)}" for _ in range(pick.randrange(4))] if i else [] for i in range(60)}
+    after |= {(3, a): list(needs) for a, needs in {"a": "b", "b": "c", "c": "a", "d": "ax", "x": "", "e": "x", "f": "f", "g": "xe"}.items()}
+    after |= {(4, a): list(needs) for a, needs in {"a": "bc", "b": "ac", "c": "ab", "d": "a", "e": ""}.items()}
+    calls = spark.createDataFrame([(*key, needs) for key, needs in after.items()], "conv_id long, call_id string, after array<string>")
+    depth = {}
+    for _ in after:
+        for (conv, call), needs in after.items():
+            known = [depth.get((conv, n)) for n in needs if (conv, n) in after]
+            if None not in known:
+                depth[conv, call] = max(known, default=-1) + 1
+    found = {(r.conv_id, r.call_id): r.depth for r in tool_calls.call_depths(calls).collect()}
+    assert found == {key: depth.get(key) for key in after}
+
+
+def test_arguments_by_json_type_and_malformed_ones(spark):
+    given = ['{"v": 1.5}', '{"v": 2}', '{"v": "s"}', '{"v": [1]}', '{"v": {"k": 1}}', '{"v": true}', '{"v": ', "plain"]
+    kinds = ["number", "integer", "string", "array", "object", "boolean", "number", "string"]
+    calls = spark.createDataFrame([(1, i, f"c{i}", f"t{i}", g, []) for i, g in enumerate(given)],
+                                  "conv_id long, turn long, call_id string, name string, arguments string, after array<string>")
+    parameters = spark.createDataFrame([(f"t{i}", "v", kind, True) for i, kind in enumerate(kinds)],
+                                       "tool string, parameter string, type string, required boolean")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    rows = sorted(tool_calls.link_tool_calls(calls, results, parameters).collect(), key=lambda r: r.turn)
+    assert [r.problems for r in rows] == [["no result"]] * 6 + [["arguments are no JSON object", "no result"]] * 2
+    assert [json.loads(r.json)["arguments"] for r in rows[-2:]] == given[-2:]
+
+
 def test_turns_beside_tool_calls_are_kept(spark):
     calls = spark.createDataFrame([(1, 1, "a", "add", "{}", [])],
                                   "conv_id long, turn long, call_id string, name string, arguments string, after array<string>")
