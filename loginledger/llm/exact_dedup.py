@@ -31,9 +31,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     empty one; NULL ids rank lowest; of rows that repeat the largest id exactly
     one stays.  An empty table gives an empty result.
 
-    Groups of copies are counted before they are shuffled, and the joins that
-    hand the counts back have one row per group on one side, so a group that
-    holds much of the table is split by adaptive skew handling.
+    Groups of copies are counted before they are shuffled, and the counts are
+    written out before they are joined back.  Both sides of such a join are
+    plain shuffles with one row per group on one of them, so a group that holds
+    much of the table is split by adaptive skew handling.
     """
     body = F.coalesce(F.col("body"), F.lit("")).cast("binary")
     extra = [c for c in carry if c != text_col]
@@ -42,8 +43,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.struct(F.lit(0).alias("_"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(extra)]).alias("carried"))
     rows = rows.withColumns({"size": F.length(body), "digit": F.substring(body, 1, FIRST_BLOCK)})
 
-    shared = (rows.groupBy("size", "digit").agg(F.count("*").alias("n"))
-              .where("n > 1").select("size", "digit", F.lit(True).alias("open")))
+    shared = materialise(rows.groupBy("size", "digit").agg(F.count("*").alias("n"))
+                         .where("n > 1").select("size", "digit", F.lit(True).alias("open")), "radix-groups")
     first = rows.join(shared, ["size", "digit"], "left")
     ended_body = F.col("body") if text_col in carry else F.lit(None).cast("string")
     level = materialise(first.select(
@@ -60,8 +61,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     while not still_open.isEmpty():
         rows = still_open.select("id", "carried", "size", "row", "body", "group",
                                  F.substring(body, start + 1, width).alias("digit"))
-        groups = rows.groupBy("group", "digit").agg(
-            F.count("*").alias("n"), F.max(F.struct("id", "row")).alias("keeper"))
+        groups = materialise(rows.groupBy("group", "digit").agg(
+            F.count("*").alias("n"), F.max(F.struct("id", "row")).alias("keeper")), "radix-groups")
         start, width = start + width, width * BLOCK_GROWTH
         split = rows.join(groups, ["group", "digit"])
         more = (F.col("n") > 1) & (F.col("size") > start)
