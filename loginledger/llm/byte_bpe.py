@@ -19,6 +19,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PART_LENGTH = 50_000
 # No match of the split pattern holds a letter or digit followed by a space.
 SAFE_CUT = re.compile(r"(?<=[A-Za-z0-9]) ")
+# The library's pattern engine gives up on about a million white-space characters in a row.  Such a run is one
+# match of the split pattern, but for its last character where text follows.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_SPACE = re.compile(rf"(?<![{SPACE}])([{SPACE}]{{10000,}})(?=[{SPACE}][^{SPACE}]|\Z)")
 
 
 @functools.cache
@@ -44,7 +48,11 @@ def cut_text(text: str, length: int = PART_LENGTH) -> Iterator[str]:
 def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
     if len(text) <= PART_LENGTH:
         return encoding.encode_ordinary(text)
-    return [i for part in cut_text(text) for i in encoding.encode_ordinary(part)]
+    ids: list[int] = []
+    for part in cut_text(text):
+        for k, piece in enumerate(LONG_SPACE.split(part)):  # every second piece is a run
+            ids += encoding._encode_single_piece(piece) if k % 2 else encoding.encode_ordinary(piece)
+    return ids
 
 
 def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
