@@ -12,12 +12,14 @@ import functools
 import os
 import re
 from collections.abc import Iterable
-from itertools import filterfalse
+from itertools import compress
+from operator import not_
 
 import numpy as np
 from tokenizers import Tokenizer
 
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+SPACE_FIRST, SPACE_LAST = re.compile(r" \s"), re.compile(r"\s ")
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_LENGTH = 40
 JOINED_WORDS = 2_000
@@ -53,34 +55,27 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text, as bytes; None counts as empty."""
         out: list[bytes] = [b""] * len(texts)
-        known, missing = self.words, set()
+        known = self.words
         if len(known) > self.max_words:
             known.clear()
-        split = [(i, text.split(" ")) for i, text in enumerate(texts) if text]
-        for _, words in split:
-            missing.update(filterfalse(known.__contains__, words))
-        unsafe = {w for w in missing if not w or w[0].isspace() or w[-1].isspace()}
-        missing -= unsafe
-        if unsafe:  # runs of white space stay whole
-            for k, (i, words) in enumerate(split):
-                if not unsafe.isdisjoint(words):
-                    split[k] = (i, words := SAFE_CUT.split(texts[i]))
-                    missing.update(filterfalse(known.__contains__, words[1:]))
-        once: dict[str, bytes] = {}
-        plain = [w for w in missing if " " not in w]
+        heads, rows, missing = [], [], set()
+        for i, text in enumerate(texts):
+            if text:
+                # Runs of white space stay whole.
+                runs = text[-1] == " " or SPACE_FIRST.search(text) or SPACE_LAST.search(text)
+                head, *words = SAFE_CUT.split(text) if runs else text.split(" ")
+                ids = list(map(known.get, words))
+                missing.update(compress(words, map(not_, ids)))
+                heads.append(head)
+                rows.append((i, words, ids))
+        new = dict(self._encode_words([w for w in missing if " " not in w]))
+        known.update((w, ids) for w, ids in new.items() if len(w) <= MAX_CACHED_LENGTH)
         spaced = [w for w in missing if " " in w]
-        for w, data in self._encode_words(plain):
-            (known if len(w) <= MAX_CACHED_LENGTH and not w[0].isspace() and not w[-1].isspace() else once)[w] = data
         for at in range(0, len(spaced), JOINED_WORDS):
             part = spaced[at:at + JOINED_WORDS]
-            once.update(zip(part, (x.tobytes() for x in self._ids([" " + w for w in part]))))
-        heads = self._ids([words[0] for _, words in split])
-        for (i, words), head in zip(split, heads):
-            del words[0]
-            try:
-                out[i] = head.tobytes() + b"".join(map(known.__getitem__, words))
-            except KeyError:
-                out[i] = head.tobytes() + b"".join([known.get(w) or once[w] for w in words])
+            new.update(zip(part, (x.tobytes() for x in self._ids([" " + w for w in part]))))
+        for (i, words, ids), head in zip(rows, self._ids(heads)):
+            out[i] = head.tobytes() + b"".join([x or new[w] for x, w in zip(ids, words)])
         return out
 
 

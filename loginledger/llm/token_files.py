@@ -45,6 +45,12 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
+def stored_ids(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The ids of each row, whose bytes hold numbers of the row's ``width``."""
+    return [np.frombuffer(ids.as_buffer(), dtype=f"<u{width}")
+            for width, ids in zip(batch.column("width").to_pylist(), batch.column("ids"))]
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Tokenise every whole text, append ``end_id`` and write token files to ``folder``.
@@ -55,52 +61,48 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     spark = docs.sparkSession
 
     def tokenise(texts: list[str | None]):
-        encoded = word_encoder(tokenizer_file).encode(texts)
-        return None, ([np.append(np.frombuffer(ids, dtype="<u4"), end_id).astype("<u4").tobytes() for ids in encoded],)
+        encoded = [np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(end_id)) for ids in word_encoder(tokenizer_file).encode(texts)]
+        widths = [2 if ids.max() < 1 << 16 else 4 for ids in encoded]
+        return None, (widths, [ids.astype(f"<u{width}").tobytes() for width, ids in zip(widths, encoded)])
 
-    # 32-bit ids compress well below the text; nothing is tokenised twice.
-    rows = map_texts(docs, text_col, [id_col], {"ids": "binary"}, tokenise).toDF("id", "ids")
+    rows = map_texts(docs, text_col, [id_col], {"width": "int", "ids": "binary"}, tokenise).toDF("id", "width", "ids")
     tokens = materialise(rows, "token-ids", compression="zstd")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=len(total))
+            for part in parts(batch, 1):
+                found = np.bincount(np.concatenate(stored_ids(part)), minlength=len(total))
                 found[:len(total)] += total
                 total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
-    counted = tokens.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counted = tokens.select("width", "ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     by_frequency = [r["token"] for r in counted.orderBy(F.desc("n"), "token").collect()]  # the vocabulary at most
     spark.createDataFrame([(by_frequency,)], "ids array<long>").coalesce(1).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(max(by_frequency, default=0) + 1, dtype=np.uint32)
     rank_of[by_frequency] = np.arange(len(by_frequency))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in parts(batch, 1):
-                ids = [np.frombuffer(x.as_buffer(), dtype="<u4") for x in part.column("ids")]
+            for part in parts(batch, 2):
+                ids = stored_ids(part)
                 control, data = zip(*(encode_ranks(rank_of[x]) for x in ids))
+                counts = np.array([len(x) for x in ids], dtype=np.int64)
+                ends = start + np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([len(x) for x in ids], pa.int64()), pa.array(control, pa.binary()),
-                     pa.array(data, pa.binary())], ["id", "n_tokens", "control", "data"])
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            counts = batch.column("n_tokens").to_numpy()
-            ends = start + np.cumsum(counts)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(counts), file, dtype=np.int64)), pa.array(ends - counts)],
-                [*batch.schema.names, "file", "start_in_file"])
-            start = int(ends[-1]) if len(ends) else start
-
-    schema = with_fields(tokens.select("id").schema, {"n_tokens": "long", "control": "binary", "data": "binary"})
-    coded = tokens.mapInArrow(encode, schema).repartitionByRange("id").sortWithinPartitions("id")
-    coded.mapInArrow(locate, with_fields(coded.schema, {"file": "long", "start_in_file": "long"})).write.option(
-        "compression", "zstd").parquet(f"{folder}/documents")
+                    [part.column("id"), pa.array(counts), pa.array(control, pa.binary()), pa.array(data, pa.binary()),
+                     pa.array(np.full(len(ids), file, dtype=np.int64)), pa.array(ends - counts)],
+                    ["id", "n_tokens", "control", "data", "file", "start_in_file"])
+                start = int(ends[-1])
+
+    schema = with_fields(tokens.select("id").schema, {"n_tokens": "long", "control": "binary", "data": "binary",
+                                                      "file": "long", "start_in_file": "long"})
+    # Sorted before they are encoded: range partitioning samples its input, which would encode everything twice.
+    ordered = tokens.repartitionByRange("id").sortWithinPartitions("id")
+    ordered.mapInArrow(encode, schema).write.option("compression", "zstd").parquet(f"{folder}/documents")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
