@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
                "string": pa.string(), "binary": pa.binary()}
 #: Texts handed over together hold about this many bytes, or one longer text.
-PART_BYTES = 16_000_000
+PART_BYTES = 4_000_000
 
 
 def share_package(spark: SparkSession) -> None:
