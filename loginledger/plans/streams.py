@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from loginledger.plans import tables
 from loginledger.session import scratch_path, use_utc
-from loginledger.sources.topics import table_path
+from loginledger.sources.topics import stream_topic, table_path
 from loginledger.streaming import jobs
 from loginledger.streaming import serving_table as st
 from loginledger.streaming.country_alerts import new_country_alerts, read_alerts
+from loginledger.streaming.delivery_watch import DEADLINE_SECONDS, RECORD_SCHEMA, read_missed, watch_deliveries
 from loginledger.streaming.handover import COUNTS, start_after_backfill
 from loginledger.streaming.index_service import ConnectorIndex, FolderIndex, start_index_service
 from loginledger.streaming.schema_rollout import RolloutSink
@@ -182,6 +183,19 @@ def schema_rollout_monthly_counts(spark: SparkSession, folder: str, cuts: Sequen
     return index.read(spark)
 
 
+def missed_delivery_alerts(spark: SparkSession, folder: str, deadline: int = DEADLINE_SECONDS, path: str | None = None) -> DataFrame:
+    """Outbox records that had not reached the Avro topic ``deadline`` seconds after they were written.
+
+    Everything present is taken up in one micro-batch, because the files of a topic need not be in order of arrival.
+    Under the same ``path`` a second run takes up where the first one stopped.
+    """
+    path = path or scratch_path(spark, "delivery-watch")
+    outbox = stream_topic(spark, table_path(folder, tables.OUTBOX), schema=RECORD_SCHEMA)
+    watch_deliveries(spark, outbox, jobs.StreamSource(path=table_path(folder, tables.AVRO_MESSAGES)), tables.registry_table(spark, folder),
+                     f"{path}/alerts", f"{path}/checkpoint", deadline)
+    return read_missed(spark, f"{path}/alerts")
+
+
 def stream_restart_equivalence(spark: SparkSession, folder: str, cuts: Sequence[dt.datetime] | None = None) -> DataFrame:
     """Monthly totals of a stream that is stopped and restarted after every slice of the topic.
 

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loginledger.model import ENVELOPE_SCHEMA
 from loginledger.session import path_kind
@@ -45,10 +46,11 @@ def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return stripped, None
 
 
-def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """File-backed topic as a stream, from the earliest slice, with the envelope schema."""
+def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 schema: StructType | str = ENVELOPE_SCHEMA) -> DataFrame:
+    """File-backed topic (or other table of ``schema``) as a stream, from the earliest slice."""
     folder, single = _split_file(spark, path)
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if single:
         reader = reader.option("pathGlobFilter", single)
     if max_files_per_trigger:
