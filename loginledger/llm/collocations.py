@@ -1,8 +1,9 @@
 """Phrases whose words occur together more often than chance would have it.
 
 Phrases are counted in tries of word ids (``phrase_trie``), one for each task and
-language.  A full trie spills whole subtrees as sorted runs; the runs are then
-merged in partitions by the first two words of a phrase.
+language.  A full trie spills whole subtrees as sorted runs, in which phrases share one row
+with their first word; the runs are then merged in partitions by that word.  The phrases of
+very common first words are dealt to several partitions by their second word.
 
 A phrase cannot be more frequent than its parts.  Words are therefore counted first,
 then pairs of frequent words, then longer phrases made of frequent pairs.  What is
@@ -31,6 +32,8 @@ LONGEST = 5
 ROOM = 400_000
 #: Phrases of spilled subtrees that are handed on together, or one larger subtree.
 RUN_ROWS = 100_000
+#: Slots that all phrases would be dealt to if they had the same first word; others get as many as their share.
+SLOTS = 2048
 #: Words that a task has numbered before it spills all and starts anew.
 VOCABULARY = 1_000_000
 #: Bytes of text that are numbered and counted at once, or one longer text.
@@ -47,11 +50,11 @@ _TABLE = bytes.maketrans(_ENDS + bytes(range(65, 91)), b"." * len(_ENDS) + bytes
 
 
 class Words(dict):
-    """Numbers words as they come, and keeps their hashes.  Number 0 ends a piece."""
+    """Numbers words as they come, and keeps their hashes.  Number 0 ends a piece and has no text."""
 
     def __init__(self):
         super().__init__({b".": 0})
-        self.names, self.hashes = [b"."], array("Q", [0])
+        self.names, self.hashes = [b""], array("Q", [0])
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.names)
@@ -100,11 +103,19 @@ def countable(ids: np.ndarray, hashes: np.ndarray, shortest: int, bits: np.ndarr
     return word[:-1] & word[1:] & passes(bits, hashes[ids[:-1]] ^ (hashes[ids[1:]] >> np.uint64(1)))
 
 
-def count_phrases(docs: DataFrame, shortest: int, longest: int, bits: np.ndarray | None = None) -> DataFrame:
+def common_words(words: DataFrame) -> dict[bytes, int]:
+    """The slots of the words (``phrase, n``) that need more than one; there are fewer of them than SLOTS."""
+    total = words.agg(F.sum("n")).first()[0] or 0
+    common = words.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") * SLOTS > total)
+    return {row["phrase"].encode("utf-8"): -(-row["n"] * SLOTS // total) for row in common.collect()}
+
+
+def count_phrases(docs: DataFrame, shortest: int, longest: int, bits: np.ndarray | None = None,
+                  common: dict[bytes, int] | None = None) -> DataFrame:
     """``part, phrase, n``: how often each phrase of ``shortest`` to ``longest`` words occurs in a part's texts.
 
     ``docs`` has columns ``part`` and ``text``.  With ``bits``, phrases are left out that hold a word
-    (pairs) or a pair (longer phrases) which is not among the frequent ones.
+    (pairs) or a pair (longer phrases) which is not among the frequent ones.  ``common`` holds the slots of common words.
     """
     share_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(bits)
@@ -118,10 +129,10 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, bits: np.ndarray
                 for subtree in trie.spill(int(trie.size * keep)):
                     held += subtree
                     if len(held) >= RUN_ROWS:
-                        yield sorted_run(part, held, words)
+                        yield sorted_run(part, held, words, common or {})
                         held = []
                 if held:
-                    yield sorted_run(part, held, words)
+                    yield sorted_run(part, held, words, common or {})
 
         for part, text in chunks_by_part(batches):
             ids = word_ids(text, words)
@@ -139,12 +150,12 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, bits: np.ndarray
                 yield from spilled(0.5)
         yield from spilled(0)
 
-    runs = docs.select("part", "text").mapInArrow(run, "part string, phrase string, n long")
-    # A phrase of any length goes where its first two words go.
-    prefix = F.substring_index("phrase", " ", 2)
-    merged = (runs.select("part", prefix.alias("prefix"), F.substr("phrase", F.length(prefix) + 1).alias("rest"), "n")
-              .repartition("part", "prefix").groupBy("part", "prefix", "rest").agg(F.sum("n").alias("n")))
-    return merged.select("part", F.concat("prefix", "rest").alias("phrase"), "n")
+    runs = docs.select("part", "text").mapInArrow(run, "part string, head string, slot int, rests string, counts array<long>")
+    rows = runs.repartition("part", "head", "slot").select(
+        "part", "head", "slot", F.inline(F.arrays_zip(F.split("rests", "\n"), "counts")).alias("rest", "n"))
+    merged = rows.groupBy("part", "head", "slot", "rest").agg(F.sum("n").alias("n"))
+    phrase = F.when(F.col("head") == "", F.col("rest")).otherwise(F.concat_ws(" ", "head", "rest"))
+    return merged.select("part", phrase.alias("phrase"), "n")
 
 
 def add_phrases(trie: PhraseTrie, ids: np.ndarray, at: np.ndarray, length: int) -> None:
@@ -163,9 +174,16 @@ def add_phrases(trie: PhraseTrie, ids: np.ndarray, at: np.ndarray, length: int)
         trie.add(first, rests[start:end])
 
 
-def sorted_run(part: str, phrases: list[tuple[bytes, int]], words: Words) -> pa.RecordBatch:
-    """``part, phrase, n`` of phrases given by word ids, sorted by their text."""
-    names = pa.array(words.names, pa.binary())
+def sorted_run(part: str, phrases: list[tuple[bytes, int]], words: Words, common: dict[bytes, int]) -> pa.RecordBatch:
+    """A row for each slot of each first word (``head``): the other words of its phrases, sorted, and their counts.
+
+    Phrases are given by word ids.  Single words have an empty ``head``.
+    """
+    names, hashes = pa.array(words.names, pa.binary()), np.array(words.hashes)
+    slots = np.ones(len(names), dtype=np.uint64)
+    slots[0] = SLOTS
+    for word in common.keys() & words.keys():
+        slots[words[word]] = common[word]
     by_length: dict[int, tuple[list[bytes], list[int]]] = {}
     for phrase, n in phrases:
         texts, counts = by_length.setdefault(len(phrase) // 4, ([], []))
@@ -174,11 +192,22 @@ def sorted_run(part: str, phrases: list[tuple[bytes, int]], words: Words) -> pa.
     tables = []
     for length, (texts, counts) in by_length.items():
         ids = np.frombuffer(b"".join(texts), dtype=np.uint32).reshape(-1, length)
-        columns = [names.take(pa.array(ids[:, i])) for i in range(length)]
-        tables.append(pa.table({"phrase": pc.binary_join_element_wise(*columns, b" "), "n": pa.array(counts, pa.int64())}))
-    run = pa.concat_tables(tables).sort_by("phrase").combine_chunks()
-    return pa.RecordBatch.from_arrays([pa.array([part] * len(run), pa.string()), run["phrase"].combine_chunks().cast(pa.string()),
-                                       run["n"].combine_chunks()], ["part", "phrase", "n"])
+        if length == 1:
+            ids = np.insert(ids, 0, 0, axis=1)
+        rest = pc.binary_join_element_wise(*[names.take(pa.array(column)) for column in ids.T[1:]], b" ")
+        tables.append(pa.table({"head": ids[:, 0], "slot": hashes[ids[:, 1]] % slots[ids[:, 0]], "rest": rest,
+                                "n": pa.array(counts, pa.int64())}))
+    run = pa.concat_tables(tables).sort_by("rest").combine_chunks()
+    order = np.lexsort((run["slot"].to_numpy(), run["head"].to_numpy()))
+    run = run.take(pa.array(order)).combine_chunks()
+    head, slot = run["head"].to_numpy(), run["slot"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (head[1:] != head[:-1]) | (slot[1:] != slot[:-1])])
+    offsets = pa.array(np.r_[starts, len(head)], pa.int32())
+    rests = pc.binary_join(pa.ListArray.from_arrays(offsets, run["rest"].combine_chunks()), b"\n")
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part] * len(starts), pa.string()), names.take(pa.array(head[starts])).cast(pa.string()),
+         pa.array(slot[starts].astype(np.int32)), rests.cast(pa.string()),
+         pa.ListArray.from_arrays(offsets, run["n"].combine_chunks())], ["part", "head", "slot", "rests", "counts"])
 
 
 def chunks_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -243,9 +272,9 @@ def collocations(docs: DataFrame, text_col: str = "text", part_col: str = "lang"
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     words = materialise(count_phrases(rows, 1, 1), "words")
     totals = materialise(words.groupBy("part").agg(F.sum("n").alias("n")), "word-totals")
-    frequent_words = words.where(F.col("n") >= least)
-    pairs = materialise(count_phrases(rows, 2, 2, frequent_bits(frequent_words)).where(F.col("n") >= least), "pairs")
-    longer = materialise(count_phrases(rows, 3, LONGEST, frequent_bits(pairs)).where(F.col("n") >= least), "long-phrases")
+    frequent_words, common = words.where(F.col("n") >= least), common_words(words)
+    pairs = materialise(count_phrases(rows, 2, 2, frequent_bits(frequent_words), common).where(F.col("n") >= least), "pairs")
+    longer = materialise(count_phrases(rows, 3, LONGEST, frequent_bits(pairs), common).where(F.col("n") >= least), "long-phrases")
     phrases = pairs.union(longer)
 
     open_phrases = phrases.join(materialise(covered(phrases), "covered-phrases"), ["part", "phrase"], "left_anti")
