@@ -18,13 +18,18 @@ end of the message.  Rows that do not decode get a reason instead of values:
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from loginledger.functions.avro import (
     MAX_VARINT_BYTES, SUPPORTED_TYPES, RecordSchema, frame_schema_id, has_zero_magic,
     unzigzag_int, unzigzag_long, varint_length, varint_value, varint_windows,
 )
+from loginledger.functions.avro_nested import parse_schema, read_body, reader_of
+from loginledger.session import share_package
 from loginledger.sources.registry import SchemaRegistry
 
 _KIND = {"int": 1, "long": 2, "string": 3}
@@ -205,8 +210,71 @@ def writer_schemas(registry: SchemaRegistry, subject: str) -> dict[int, tuple[in
     return {e.schema_id: (e.version, e.record) for e in registry.versions(subject) if e.record is not None}
 
 
-def decode_values(df: DataFrame, registry: SchemaRegistry, subject: str, column: str = "value",
-                  **kwargs) -> DataFrame:
-    """Decode ``column`` by the writer schema each frame names, into the latest version."""
-    reader = registry.latest(subject).record
-    return decode_framed(df, column, writer_schemas(registry, subject), reader, **kwargs)
+def nested_writers(registry: SchemaRegistry, subject: str, reader: RecordSchema) -> dict[int, tuple[int, dict]]:
+    """(version, parsed schema) by id of the versions whose nested types resolve to the flat ``reader``."""
+    found = {}
+    for entry in registry.versions(subject):
+        if entry.record is None:
+            try:
+                node = parse_schema(entry.text)
+            except (ValueError, KeyError, TypeError):
+                continue
+            if node["type"] == "record" and _nested_resolvable(dict(node["fields"]), reader):
+                found[entry.schema_id] = entry.version, node
+    return found
+
+
+def _nested_resolvable(fields: dict[str, dict], reader: RecordSchema) -> bool:
+    def kinds(node: dict) -> set[str]:
+        return {b["type"] for b in node["branches"]} if node["type"] == "union" else {node["type"]}
+
+    for r in reader.fields:
+        # A null stands for a missing field, so it needs a default as well.
+        found = kinds(fields[r.name]) if r.name in fields else {"null"}
+        if not found <= {r.type, "null"} | ({"int"} if r.type == "long" else set()) or ("null" in found and not r.has_default):
+            return False
+    return True
+
+
+def decode_nested(decoded: DataFrame, column: str, writers: dict[int, tuple[int, dict]], reader: RecordSchema) -> DataFrame:
+    """``decoded``, as ``decode_framed`` returns it, with the messages filled in that nested ``writers`` wrote.
+
+    A null takes the reader's default, as a missing field does.
+    """
+    share_package(decoded.sparkSession)
+    fields = reader.spark_schema().fields
+    returns = T.StructType([T.StructField("schema_version", T.IntegerType()), T.StructField("defaulted", T.ArrayType(T.StringType())), *fields])
+
+    @F.arrow_udf(returns)
+    def decode(frames: pa.Array) -> pa.Array:
+        readers = {i: (version, reader_of(node)) for i, (version, node) in writers.items()}
+        rows = []
+        for frame in frames.to_pylist():
+            version, read = readers[int.from_bytes(frame[1:5], "big")] if frame else (None, None)
+            record = read_body(frame[5:], read) if frame else None
+            if record is not None:
+                missing = [f.name for f in reader.fields if record.get(f.name) is None]
+                values = {f.name: f.default if f.name in missing else record[f.name] for f in reader.fields}
+                record = {"schema_version": version, "defaulted": missing, **values}
+            rows.append(record)
+        return pa.array(rows, to_arrow_type(returns))
+
+    ours = (F.col("decode_error") == "unknown_schema") & F.col("schema_id").isin(list(writers))
+    found, ours_col = f"{_TMP}nested", f"{_TMP}ours"
+    rows = decoded.withColumn(ours_col, F.coalesce(ours, F.lit(False)))
+    rows = rows.withColumn(found, decode(F.when(F.col(ours_col), F.col(column))))
+    error = F.when(~F.col(ours_col), F.col("decode_error")).when(F.col(found).isNull(), "bad_body")
+    filled = {f.name: F.when(F.col(ours_col), F.col(found)[f.name]).otherwise(F.col(f.name)) for f in returns.fields}
+    return rows.withColumns({**filled, "decode_error": error}).select(decoded.columns)
+
+
+def decode_values(df: DataFrame, registry: SchemaRegistry, subject: str, column: str = "value") -> DataFrame:
+    """Decode ``column`` by the writer schema each frame names, into the latest flat version.
+
+    Versions with nullable or nested fields are read as well; only if there are any does Python take part.
+    """
+    flat = [e.record for e in registry.versions(subject) if e.record is not None]
+    reader = flat[-1] if flat else registry.latest(subject).record
+    decoded = decode_framed(df, column, writer_schemas(registry, subject), reader)
+    nested = nested_writers(registry, subject, reader)
+    return decode_nested(decoded, column, nested, reader) if nested else decoded
