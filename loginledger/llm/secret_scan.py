@@ -116,9 +116,10 @@ def infer_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return FormatModel(None, None)
     secrets, ordinary = chosen
     credentials = Automaton("".join(map(symbol_class, v)) for v in secrets)
-    # Credentials that no rule labels lie among the ordinary runs: those with digits that fit the formats about as well.
+    # Credentials that no rule labels lie among the ordinary runs: those of digits and other characters that fit the formats
+    # about as well.  Plain numbers are card or order numbers.
     fits = sorted(credentials.mean_log_likelihood(v, symbol_class) for v in secrets)[len(secrets) // 20] - MIN_LOG_RATIO
-    ordinary = [v for v in ordinary if not any(map(str.isdigit, v))
+    ordinary = [v for v in ordinary if v.isdigit() or not any(map(str.isdigit, v))
                 or credentials.mean_log_likelihood(v, symbol_class) < fits]
     return FormatModel(credentials, Automaton("".join(map(symbol_class, v)) for v in ordinary))
 

@@ -147,6 +147,17 @@ def test_variable_length_codes():
     assert len(control) == 2 and token_files.decode_ranks(control, data, len(ranks)).tolist() == ranks.tolist()
 
 
+def test_long_numbers_are_no_secrets(spark):
+    # Made-up credentials and order numbers.
+    pick = random.Random(5)
+    key = lambda: "".join(pick.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=24))
+    number = lambda: str(pick.randrange(10 ** 15, 10 ** 16))
+    texts = [f"token={key()}" for _ in range(60)] + [f"order {number()} was sent" for _ in range(60)]
+    model = secret_scan.infer_formats(table(spark, texts))
+    assert secret_scan.find_secrets(f"card {number()}", model) == []
+    assert [s[2] for s in secret_scan.find_secrets(f"use {key()} here", model)] == ["format"]
+
+
 def test_secrets_by_rule_and_by_format(spark):
     def key(i):
         return hashlib.sha1(str(i).encode()).hexdigest()[:20].upper() + "-" + str(i)
