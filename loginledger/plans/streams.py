@@ -118,10 +118,13 @@ def monthly_index_service(spark: SparkSession, folder: str, index: FolderIndex |
 
 def new_country_login_alerts(spark: SparkSession, folder: str, target: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
-    """Logins from a country that their user had never used before, as written by the alert stream."""
+    """Logins from a country that their user had never used before, as written by the alert stream.
+
+    Everything present is taken up in one micro-batch, because the files of a topic need not be in order of arrival.
+    """
     use_utc(spark)
     target = target or scratch_path(spark, "country-alerts")
-    new_country_alerts(spark, _source(spark, folder, tables.AVRO_MESSAGES), tables.registry_table(spark, folder),
+    new_country_alerts(spark, jobs.StreamSource(path=table_path(folder, tables.AVRO_MESSAGES)), tables.registry_table(spark, folder),
                        target, checkpoint or scratch_path(spark, "country-alerts-checkpoint"))
     return read_alerts(spark, target)
 

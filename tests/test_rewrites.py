@@ -149,3 +149,15 @@ def test_country_alerts_survive_a_restart(spark, scratch):
         got = country_alerts.read_alerts(spark, target).collect()
         assert {tuple(r[:2]): tuple(r[2:]) for r in got} == alerts_by_hand(seen)
     assert len(got) == 2
+
+
+def test_country_alerts_of_a_topic_in_many_files(spark, scratch):
+    """The files hold the messages from the last to the first."""
+    countries = ["US", "Spain", "Türkiye"]
+    rows = [r for i in range(70) for r in envelope_rows([frame(5, body(i % 2, 5, "edge", countries[i // 25]))], start_offset=i,
+                                                        broker=dt.datetime(2022, 6, 1) + dt.timedelta(hours=i))]
+    spark.createDataFrame(spark.sparkContext.parallelize(rows[::-1], 70), ENVELOPE_SCHEMA).write.parquet(f"{scratch}/avro_messages.parquet")
+    registry_df(spark).write.parquet(f"{scratch}/registered_schemas.parquet")
+    got = streams.new_country_login_alerts(spark, scratch).collect()
+    assert sorted((r.user_id, r.country, r.offset, r.known_countries) for r in got) == [
+        (0, "Spain", 26, 1), (0, "Türkiye", 50, 2), (1, "Spain", 25, 1), (1, "Türkiye", 51, 2)]
