@@ -34,10 +34,10 @@ def backfill(topic: DataFrame, registry: SchemaRegistry, handover: dt.datetime,
     """
     first = F.min(F.when(F.col("timestamp") >= F.lit(handover), F.col("offset")))
     starts = topic.groupBy("partition").agg(F.coalesce(first, F.max("offset") + 1).alias("start"))
-    starts.coalesce(1).write.mode("overwrite").parquet(f"{history}/starts")
+    starts.repartition(1).write.mode("overwrite").parquet(f"{history}/starts")
     starts = topic.sparkSession.read.parquet(f"{history}/starts")
     old = topic.join(F.broadcast(starts), "partition").where("offset < start").select(topic.columns)
-    monthly(old, registry, "backfilled").coalesce(1).write.mode("overwrite").parquet(f"{history}/counts")
+    monthly(old, registry, "backfilled").repartition(1).write.mode("overwrite").parquet(f"{history}/counts")
 
 
 def start_after_backfill(spark: SparkSession, topic: DataFrame, source: StreamSource, registry_table: DataFrame, index: FolderIndex,

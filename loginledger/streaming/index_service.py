@@ -31,7 +31,8 @@ class FolderIndex:
     counts: tuple[str, ...] = ("total_logins",)
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        (changed.select(*self.counts, DOCUMENT_ID).coalesce(1).write.mode("overwrite")
+        # One task writes the few documents. coalesce(1) would have it do all of the counting before them as well.
+        (changed.select(*self.counts, DOCUMENT_ID).repartition(1).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(DOCUMENT_ID).parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -4,8 +4,10 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from loginledger.plans import streams
+from loginledger.streaming.index_service import FolderIndex
 from tests.test_rewrites import avro_rows
 
 
@@ -54,3 +56,13 @@ def test_messages_wait_for_their_schema(spark, data_dir, scratch, moved):
     got = streams.schema_rollout_monthly_counts(spark, folder, cuts).collect()
     assert {r.month: (r.total_logins, r.waited) for r in got} == {m: (n, waited[m]) for m, n in totals.items()}
     assert len(got) == len(totals)
+
+
+def test_counting_stays_spread_when_the_index_is_written(spark, scratch):
+    def count(batches):
+        for rows in batches:
+            yield rows.assign(month=rows["id"].astype(str), total_logins=TaskContext.get().partitionId())[["month", "total_logins"]]
+
+    index = FolderIndex(f"{scratch}/index")
+    index(spark.range(0, 4, numPartitions=4).mapInPandas(count, "month string, total_logins long"), 0)
+    assert {(r.month, r.total_logins) for r in index.read(spark).collect()} == {(str(i), i) for i in range(4)}
