@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark import TaskContext
 
-from loginledger.plans import streams
+from loginledger.plans import insights, streams
 from loginledger.streaming.index_service import FolderIndex
 from tests.test_rewrites import avro_rows
 
@@ -66,3 +66,10 @@ def test_counting_stays_spread_when_the_index_is_written(spark, scratch):
     index = FolderIndex(f"{scratch}/index")
     index(spark.range(0, 4, numPartitions=4).mapInPandas(count, "month string, total_logins long"), 0)
     assert {(r.month, r.total_logins) for r in index.read(spark).collect()} == {(str(i), i) for i in range(4)}
+
+
+def test_clusters_come_from_stored_features(spark, data_dir):
+    clusters = insights.user_behavior_clusters(spark, f"{data_dir}/sf0.001")
+    assert "Join" not in clusters._jdf.queryExecution().toString()
+    rows = clusters.collect()
+    assert len({r.user_id for r in rows}) == len(rows) and {r.cluster for r in rows} == set(range(4))
