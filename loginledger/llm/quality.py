@@ -13,12 +13,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loginledger.llm.storage import materialise
+
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 BUCKETS = 10_000
-#: At most so many trusted documents are learned from, chosen by a hash of their id.
-MAX_TRUSTED = 20_000
 #: Weight of the whole corpus in a bucket's trusted share, in features.
 SMOOTHING = 10.0
 #: The threshold is the score that all but this share of the trusted documents reach.
@@ -72,9 +72,16 @@ def features(words: str = "words") -> Column:
     return F.concat(single, F.coalesce(pairs, F.array().cast("array<int>")))
 
 
-def trusted_sample(labels: DataFrame, id_col: str, label_col: str, max_trusted: int) -> DataFrame:
-    return (labels.where(F.col(label_col) == 1).select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null")
-            .distinct().orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted))
+def trusted_ids(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """The id of every document that ``labels`` marks 1, once."""
+    return labels.where(F.col(label_col) == 1).select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
+
+
+def all_but(scores: DataFrame, share: float) -> float | None:
+    """The score that all rows but ``share`` of them reach; None without rows."""
+    below = max(math.ceil(share * scores.count()) - 1, 0)
+    found = scores.orderBy("score").offset(below).limit(1).first()
+    return found and found[0]
 
 
 def mean_log_ratio(weights: list[float]) -> Column:
@@ -85,17 +92,18 @@ def mean_log_ratio(weights: list[float]) -> Column:
 
 
 def rate_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "quality", max_trusted: int = MAX_TRUSTED) -> DataFrame:
+                   label_col: str = "quality") -> DataFrame:
     """Judge every whole text by the fixed rules and by its likeness to trusted documents.
 
-    Trusted are the documents that ``labels`` marks 1.  Returns ``id_col``, the
+    Trusted are all documents that ``labels`` marks 1.  Returns ``id_col``, the
     counts of :func:`text_rules`, ``score`` (mean log-likelihood ratio) and
     ``kept``.  Without trusted documents every text that the rules pass is kept.
     """
-    trusted = F.broadcast(trusted_sample(labels, id_col, label_col, max_trusted))
+    trusted = trusted_ids(labels, id_col, label_col)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = rows.withColumn("words", split_words(F.coalesce("text", F.lit("")))).join(
-        trusted, F.col("id") == F.col("trusted_id"), "left").select("trusted_id", features().alias("features"))
+    # The words are split behind the join, which then moves texts and nothing larger. Labels grow with the corpus, so they are never broadcast.
+    known = rows.join(trusted.hint("merge"), F.col("id") == F.col("trusted_id"), "left").withColumn(
+        "words", split_words(F.coalesce("text", F.lit("")))).select("trusted_id", features().alias("features"))
     # Plain explode() adds a filter on the array, which would work out the words again for every feature.
     counted = known.select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"),
                            F.explode_outer("features").alias("bucket")).where("bucket is not null")
@@ -106,9 +114,10 @@ def rate_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     scale = sum(target) + SMOOTHING * BUCKETS
     weights = [math.log((t + SMOOTHING * BUCKETS * s) / scale / s) for t, s in zip(target, shares)]
 
-    threshold = known.where("trusted_id is not null").select(mean_log_ratio(weights).alias("score")).agg(
-        F.percentile_approx("score", TRUSTED_BELOW, 10_000)).first()[0]
     judged = text_rules(rows).withColumn("features", features()).withColumn("score", mean_log_ratio(weights))
+    judged = materialise(judged.select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                       "base_failed", "score"), "text-quality")
+    threshold = all_but(judged.join(trusted, F.col("id") == F.col("trusted_id"), "left_semi").select("score"), TRUSTED_BELOW)
     liked = F.lit(True) if threshold is None else F.col("score") >= threshold
     return judged.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & liked).alias("kept"), "score")

@@ -213,6 +213,13 @@ def test_quality_counts(spark):
         assert r.kept == (not r.base_failed) == (len(w) >= 10 and 100 * len(covered) <= 20 * len(w))
 
 
+def test_every_trusted_document_is_learned_from(spark):
+    labels = spark.range(20_001).selectExpr("id doc_id", "1 quality").union(spark.sql("select 5L, 1 union all select 30000L, 0"))
+    assert quality.trusted_ids(labels, "doc_id", "quality").count() == 20_001
+    scores = spark.range(20_001).selectExpr("(id * 7919) % 20001 + 0D score")
+    assert quality.all_but(scores, 0.005) == 100.0 and quality.all_but(scores.limit(0), 0.005) is None
+
+
 def test_later_passages_are_deleted(spark):
     passage = " ".join(" ".join(words(s, 12)) + "." for s in range(6))
     texts = [f"First own line. {passage} The end.", f"Other start.\n{passage}\nOther end.", "Clean text. Nothing repeats.", None, ""]
