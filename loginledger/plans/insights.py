@@ -134,10 +134,11 @@ def bot_account_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_behavior_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means clusters of users by time of day, browser and country variety, and volume."""
-    # Scaling, clustering and the result each read the features, so these are kept once worked out.
-    f = user_features(tables.logins(spark, folder)).withColumn("log_logins", F.log1p("logins")).checkpoint()
     inputs = ["night_share", "morning_share", "afternoon_share", "browsers", "countries", "log_logins",
               "long_browser_share"]
+    # Scaling, clustering and the result each read the features, so these are kept once worked out.
+    f = (user_features(tables.logins(spark, folder)).withColumn("log_logins", F.log1p("logins"))
+         .select("user_id", "logins", *inputs).checkpoint())
     vec = VectorAssembler(inputCols=inputs, outputCol="raw_features").transform(f.fillna(0, subset=inputs))
     scaled = StandardScaler(inputCol="raw_features", outputCol="features").fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
