@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loginledger.llm.shingle_join import marked
 from loginledger.llm.storage import materialise
 
 FIRST_BLOCK = 32
@@ -31,7 +32,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     empty one; NULL ids rank lowest; of rows that repeat the largest id exactly
     one stays.  An empty table gives an empty result.
 
-    Groups of copies are counted before they are shuffled, and the counts are
+    Texts whose length and first bytes no other text has are neither shuffled nor
+    stored.  Groups of copies are counted before they are shuffled, and the counts are
     written out before they are joined back.  Both sides of such a join are
     plain shuffles with one row per group on one of them, so a group that holds
     much of the table is split by adaptive skew handling.
@@ -43,18 +45,23 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.struct(F.lit(0).alias("_"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(extra)]).alias("carried"))
     rows = rows.withColumns({"size": F.length(body), "digit": F.substring(body, 1, FIRST_BLOCK)})
 
+    key = F.xxhash64("size", "digit")
     shared = materialise(rows.groupBy("size", "digit").agg(F.count("*").alias("n"))
                          .where("n > 1").select("size", "digit", F.lit(True).alias("open")), "radix-groups")
-    first = rows.join(shared, ["size", "digit"], "left")
+    rows = marked(rows.withColumn("key", key), "key", shared.select(key))
+    first = rows.where("asked").join(shared.hint("merge"), ["size", "digit"], "left")
     ended_body = F.col("body") if text_col in carry else F.lit(None).cast("string")
     level = materialise(first.select(
         "id", "carried", "size", F.coalesce("open", F.lit(False)).alias("open"),
         F.monotonically_increasing_id().alias("row"),
         F.when(F.col("open"), F.col("body")).otherwise(ended_body).alias("body"),
         F.when(F.col("open"), F.concat_ws(":", "size", F.base64("digit"))).alias("group")), "radix")
-    finished = [level.where("not open").select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"), "carried", "body")]
+
+    def single(ended: DataFrame) -> DataFrame:
+        return ended.select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+                            F.lit(True).alias("kept"), "carried", ended_body.alias("body"))
+
+    finished = [single(rows.where("not asked")), single(level.where("not open"))]
 
     start, width = FIRST_BLOCK, SECOND_BLOCK
     still_open = level.where("open")
@@ -64,7 +71,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         groups = materialise(rows.groupBy("group", "digit").agg(
             F.count("*").alias("n"), F.max(F.struct("id", "row")).alias("keeper")), "radix-groups")
         start, width = start + width, width * BLOCK_GROWTH
-        split = rows.join(groups, ["group", "digit"])
+        split = rows.join(groups.hint("merge"), ["group", "digit"])
         more = (F.col("n") > 1) & (F.col("size") > start)
         level = materialise(split.select(
             "id", "carried", "size", "row", "n", "keeper", more.alias("open"),

@@ -239,11 +239,10 @@ def within_bound(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return both.select("a", "b", "sketch_a", "size_a", "sketch_b", "size_b").mapInArrow(check, "a long, b long")
 
 
-def asked_for(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``column`` is not in the one column of ``wanted``.
+def marked(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` with ``asked``, false for most of those whose ``column`` is not in the one column of ``wanted``.
 
-    This keeps them out of the shuffle of a join.  However many values are
-    wanted, the filter never has more than FILTER_BITS / 64 rows.
+    However many values are wanted, the filter never has more than FILTER_BITS / 64 rows.
     """
     def word(name: str) -> Column:
         return F.floor(F.pmod(name, F.lit(FILTER_BITS)) / 64)
@@ -253,8 +252,16 @@ def asked_for(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
 
     marks = wanted.toDF("value").groupBy(word("value").alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit("value"))).alias("bits"))
-    return (rows.withColumn("word", word(column)).join(F.broadcast(marks), "word")
-            .where(F.getbit("bits", bit(column)) == 1).select(*rows.columns))
+    return (rows.withColumn("word", word(column)).join(F.broadcast(marks), "word", "left")
+            .select(*rows.columns, F.coalesce(F.getbit("bits", bit(column)) == 1, F.lit(False)).alias("asked")))
+
+
+def asked_for(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not in the one column of ``wanted``.
+
+    This keeps them out of the shuffle of a join.
+    """
+    return marked(rows, column, wanted).where("asked").select(*rows.columns)
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from loginledger.llm import (byte_bpe, exact_dedup, line_dedup, packing, quality
                              token_files, tool_calls, toxicity)
 from loginledger.llm.automata import Automaton
 from loginledger.llm.components import connected_components
+from loginledger.llm.storage import materialise
 
 SCHEMA = "doc_id long, text string, id long, size string"
 ODD = [None, "", " ", "one", "a  b\n\n c ", "Ünïcode  text, it's 42!", "x" * 3000, "same text", "same text", "same text "]
@@ -54,6 +55,19 @@ def test_exact_duplicates(spark):
     assert exact_dedup.exact_duplicates(table(spark, [])).count() == 0
 
 
+def test_texts_without_a_likeness_are_not_stored(spark, monkeypatch):
+    stored = []
+
+    def keep(df, name):
+        stored.append((name, materialise(df, name)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(exact_dedup, "materialise", keep)
+    rows = exact_dedup.exact_duplicates(table(spark, ["one", "both", "both", "three"]), carry=["text"]).collect()
+    assert sorted((r.text, r.group_size) for r in rows) == [("both", 2), ("both", 2), ("one", 1), ("three", 1)]
+    assert {t.count() for name, t in stored if name == "radix"} == {2}
+
+
 def test_similar_documents_match_brute_force(spark):
     base, texts = words(1, 60), []
     for edits in range(12):
