@@ -1,9 +1,9 @@
 """Phrases whose words occur together more often than chance would have it.
 
 Phrases are counted in tries of word ids (``phrase_trie``), one for each task and
-language.  A full trie spills whole subtrees as sorted runs, in which phrases share one row
-with their first word; the runs are then merged in partitions by that word.  The phrases of
-very common first words are dealt to several partitions by their second word.
+language.  A full trie spills whole subtrees as sorted runs.  A phrase's first word decides its
+slot, and very common first words have several slots, among which the second word decides.  A run
+has one row for each slot, however many words there are, and the runs are merged slot by slot.
 
 A phrase cannot be more frequent than its parts.  Words are therefore counted first,
 then pairs of frequent words, then longer phrases made of frequent pairs.  What is
@@ -32,7 +32,7 @@ LONGEST = 5
 ROOM = 400_000
 #: Phrases of spilled subtrees that are handed on together, or one larger subtree.
 RUN_ROWS = 100_000
-#: Slots that all phrases would be dealt to if they had the same first word; others get as many as their share.
+#: Slots that phrases are dealt to.  Those with the same first word get as many as their share.
 SLOTS = 2048
 #: Words that a task has numbered before it spills all and starts anew.
 VOCABULARY = 1_000_000
@@ -150,12 +150,10 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, bits: np.ndarray
                 yield from spilled(0.5)
         yield from spilled(0)
 
-    runs = docs.select("part", "text").mapInArrow(run, "part string, head string, slot int, rests string, counts array<long>")
-    rows = runs.repartition("part", "head", "slot").select(
-        "part", "head", "slot", F.inline(F.arrays_zip(F.split("rests", "\n"), "counts")).alias("rest", "n"))
-    merged = rows.groupBy("part", "head", "slot", "rest").agg(F.sum("n").alias("n"))
-    phrase = F.when(F.col("head") == "", F.col("rest")).otherwise(F.concat_ws(" ", "head", "rest"))
-    return merged.select("part", phrase.alias("phrase"), "n")
+    runs = docs.select("part", "text").mapInArrow(run, "part string, slot int, phrases string, counts array<long>")
+    rows = runs.repartition("part", "slot").select(
+        "part", "slot", F.inline(F.arrays_zip(F.split("phrases", "\n"), "counts")).alias("phrase", "n"))
+    return rows.groupBy("part", "slot", "phrase").agg(F.sum("n").alias("n")).select("part", "phrase", "n")
 
 
 def add_phrases(trie: PhraseTrie, ids: np.ndarray, at: np.ndarray, length: int) -> None:
@@ -175,10 +173,7 @@ def add_phrases(trie: PhraseTrie, ids: np.ndarray, at: np.ndarray, length: int)
 
 
 def sorted_run(part: str, phrases: list[tuple[bytes, int]], words: Words, common: dict[bytes, int]) -> pa.RecordBatch:
-    """A row for each slot of each first word (``head``): the other words of its phrases, sorted, and their counts.
-
-    Phrases are given by word ids.  Single words have an empty ``head``.
-    """
+    """A row for each slot: its phrases, sorted, and their counts.  Phrases are given by word ids."""
     names, hashes = pa.array(words.names, pa.binary()), np.array(words.hashes)
     slots = np.ones(len(names), dtype=np.uint64)
     slots[0] = SLOTS
@@ -192,22 +187,20 @@ def sorted_run(part: str, phrases: list[tuple[bytes, int]], words: Words, common
     tables = []
     for length, (texts, counts) in by_length.items():
         ids = np.frombuffer(b"".join(texts), dtype=np.uint32).reshape(-1, length)
-        if length == 1:
-            ids = np.insert(ids, 0, 0, axis=1)
-        rest = pc.binary_join_element_wise(*[names.take(pa.array(column)) for column in ids.T[1:]], b" ")
-        tables.append(pa.table({"head": ids[:, 0], "slot": hashes[ids[:, 1]] % slots[ids[:, 0]], "rest": rest,
-                                "n": pa.array(counts, pa.int64())}))
-    run = pa.concat_tables(tables).sort_by("rest").combine_chunks()
-    order = np.lexsort((run["slot"].to_numpy(), run["head"].to_numpy()))
-    run = run.take(pa.array(order)).combine_chunks()
-    head, slot = run["head"].to_numpy(), run["slot"].to_numpy()
-    starts = np.flatnonzero(np.r_[True, (head[1:] != head[:-1]) | (slot[1:] != slot[:-1])])
-    offsets = pa.array(np.r_[starts, len(head)], pa.int32())
-    rests = pc.binary_join(pa.ListArray.from_arrays(offsets, run["rest"].combine_chunks()), b"\n")
+        first, second = ids.T[:2] if length > 1 else (np.zeros(len(ids), dtype=np.uint32), ids[:, 0])
+        tables.append(pa.table({
+            "slot": (hashes[first] + hashes[second] % slots[first]) % np.uint64(SLOTS),
+            "phrase": pc.binary_join_element_wise(*[names.take(pa.array(column)) for column in ids.T], b" "),
+            "n": pa.array(counts, pa.int64())}))
+    run = pa.concat_tables(tables).sort_by("phrase")
+    run = run.take(pa.array(np.argsort(run["slot"].to_numpy(), kind="stable"))).combine_chunks()
+    slot = run["slot"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, slot[1:] != slot[:-1]])
+    offsets = pa.array(np.r_[starts, len(slot)], pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, run["phrase"].combine_chunks()), b"\n")
     return pa.RecordBatch.from_arrays(
-        [pa.array([part] * len(starts), pa.string()), names.take(pa.array(head[starts])).cast(pa.string()),
-         pa.array(slot[starts].astype(np.int32)), rests.cast(pa.string()),
-         pa.ListArray.from_arrays(offsets, run["n"].combine_chunks())], ["part", "head", "slot", "rests", "counts"])
+        [pa.array([part] * len(starts), pa.string()), pa.array(slot[starts].astype(np.int32)), joined.cast(pa.string()),
+         pa.ListArray.from_arrays(offsets, run["n"].combine_chunks())], ["part", "slot", "phrases", "counts"])
 
 
 def chunks_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:

@@ -199,6 +199,17 @@ def test_collocations_match_brute_force(spark, monkeypatch, room):
     assert collocations.collocations(table(spark, [])).count() == 0
 
 
+def test_runs_have_no_more_rows_than_slots(monkeypatch):
+    monkeypatch.setattr(collocations, "SLOTS", 16)
+    words = collocations.Words()
+    ids = collocations.word_ids(" ".join(f"w{i}" for i in range(500)).encode(), words)
+    phrases = [(ids[i:i + length].tobytes(), i + 1) for length in (2, 3) for i in range(400)]
+    run = collocations.sorted_run("en", phrases, words, {b"w7": 3})
+    assert run.num_rows <= 16
+    found = [(p, n) for r in run.to_pylist() for p, n in zip(r["phrases"].split("\n"), r["counts"], strict=True)]
+    assert sorted(found) == sorted((" ".join(f"w{i + k}" for k in range(length)), i + 1) for length in (2, 3) for i in range(400))
+
+
 def test_association_is_exact_beyond_64_bits(spark):
     pick = random.Random(5)
     rows = [(pick.randrange(1, 10 ** 13), 10 ** 15 - pick.randrange(99), pick.randrange(10 ** 12, 10 ** 14), pick.randrange(10 ** 13, 10 ** 14))
