@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loginledger.functions import avro as av
 from loginledger.model import ENVELOPE_SCHEMA, VALUE_SUBJECT
+from loginledger.operators.avro_decode import decode_framed
 from loginledger.operators.logins import avro_decoded, decode_keys, decode_latest
 from loginledger.sources.registry import SchemaRegistry, latest_schemas
 from tests import brute
@@ -100,6 +101,17 @@ def test_decoder_matches_plain_python_on_odd_table(spark, data_dir):
     assert len(rows) > 1000 and mismatches == 0
 
 
+def test_decoding_plan_does_not_grow_with_the_fields(spark):
+    def steps(count):
+        schema = av.RecordSchema("wide", tuple(av.AvroField(f"f{i}", "long") for i in range(count)))
+        messages = spark.createDataFrame([(frame(1, bytes(2 * i for i in range(count))),)], "value binary")
+        rows = decode_framed(messages, "value", {1: (1, schema)}, schema)
+        assert [rows.first()[f"f{i}"] for i in range(count)] == list(range(count))
+        return len(rows._jdf.queryExecution().optimizedPlan().toString().splitlines())
+
+    assert steps(2) == steps(40)
+
+
 def test_key_decoding_and_latest_schema_reading(spark):
     key = frame(1, body("US"))
     values = [frame(5, body(7, 1647302400, "edge", "US")), frame(2, body(7, 1647302400, "edge"))]
