@@ -3,7 +3,8 @@
 The vocabulary's split pattern never joins a non-space character with a
 following single space, so a text may be cut there and each word encoded on
 its own with the same ids.  Words recur, so a bounded cache of encoded words
-saves most of the work.
+saves most of the work.  It is asked once for each different word of some texts;
+their ids are then put together for all texts at once.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ import functools
 import os
 import re
 from collections.abc import Iterable
-from itertools import compress
-from operator import not_
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -55,28 +56,51 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text, as bytes; None counts as empty."""
         out: list[bytes] = [b""] * len(texts)
-        known = self.words
-        if len(known) > self.max_words:
-            known.clear()
-        heads, rows, missing = [], [], set()
+        plain, spaced = [], []
         for i, text in enumerate(texts):
             if text:
                 # Runs of white space stay whole.
                 runs = text[-1] == " " or SPACE_FIRST.search(text) or SPACE_LAST.search(text)
-                head, *words = SAFE_CUT.split(text) if runs else text.split(" ")
-                ids = list(map(known.get, words))
-                missing.update(compress(words, map(not_, ids)))
-                heads.append(head)
-                rows.append((i, words, ids))
+                (spaced if runs else plain).append(i)
+        cut = pc.split_pattern(pa.array([texts[i] for i in plain], pa.large_string()), " ")
+        cut_spaced = pa.array([SAFE_CUT.split(texts[i]) for i in spaced], cut.type)
+        for rows, words in ((plain, cut), (spaced, cut_spaced)):
+            for i, ids in zip(rows, self._encode_cut(words)):
+                out[i] = ids
+        return out
+
+    def _encode_cut(self, texts: pa.ListArray) -> Iterable[bytes]:
+        """The ids of texts that are lists of words, each but the first with a space before it."""
+        if not len(texts):
+            return []
+        words, ends = texts.flatten(), np.cumsum(np.asarray(texts.value_lengths()))
+        first = np.zeros(len(words), dtype=bool)
+        first[np.append(0, ends[:-1])] = True
+        later = words.filter(pa.array(~first)).dictionary_encode()
+        ids = self._known_ids(later.dictionary.to_numpy(zero_copy_only=False).tolist())
+        place = np.empty(len(words), dtype=np.int64)
+        place[~first] = np.asarray(later.indices)
+        place[first] = len(ids) + np.arange(len(texts))
+        ids += [x.tobytes() for x in self._ids(words.filter(pa.array(first)).to_pylist())]
+
+        _, offsets, joined = pa.array(ids, pa.large_binary()).take(pa.array(place)).buffers()
+        cuts, joined = np.frombuffer(offsets, dtype=np.int64)[np.append(0, ends)].tolist(), memoryview(joined or b"")
+        return [bytes(joined[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+    def _known_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of different words, from the cache where it has them."""
+        known = self.words
+        if len(known) > self.max_words:
+            known.clear()
+        ids = list(map(known.get, words))
+        missing = [w for w, x in zip(words, ids) if x is None]
         new = dict(self._encode_words([w for w in missing if " " not in w]))
-        known.update((w, ids) for w, ids in new.items() if len(w) <= MAX_CACHED_LENGTH)
+        known.update((w, x) for w, x in new.items() if len(w) <= MAX_CACHED_LENGTH)
         spaced = [w for w in missing if " " in w]
         for at in range(0, len(spaced), JOINED_WORDS):
             part = spaced[at:at + JOINED_WORDS]
             new.update(zip(part, (x.tobytes() for x in self._ids([" " + w for w in part]))))
-        for (i, words, ids), head in zip(rows, self._ids(heads)):
-            out[i] = head.tobytes() + b"".join([x or new[w] for x, w in zip(ids, words)])
-        return out
+        return [new[w] if x is None else x for w, x in zip(words, ids)]
 
 
 @functools.cache

@@ -130,6 +130,20 @@ def test_words_are_encoded_like_whole_texts(tokenizers):
             assert np.frombuffer(ids, dtype="<u4").tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_repeated_words_are_looked_up_once(tokenizers):
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+    encoder = token_cache.WordEncoder(f"{tokenizers}/byte_bpe_50k.json")
+    encoder.words = Counted()
+    encoder.encode(["one two one two"] * 50)
+    assert encoder.words.asked == 2
+
+
 def test_packing_places_every_piece_once(spark, tokenizers):
     texts = [*ODD, *(" ".join(words(s, s * 9)) for s in range(60))]
     rows = packing.pack_documents(table(spark, texts), os.path.join(tokenizers, "byte_bpe_50k.json"), capacity=256).collect()
