@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 SPACE_FIRST, SPACE_LAST = re.compile(r" \s"), re.compile(r"\s ")
-MAX_CACHED_WORDS = 1_000_000
+#: A Python worker keeps these between tasks, at some 220 bytes each.
+MAX_CACHED_WORDS = 500_000
 MAX_CACHED_LENGTH = 40
 JOINED_WORDS = 2_000
 

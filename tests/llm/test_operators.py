@@ -10,10 +10,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loginledger.llm import (byte_bpe, exact_dedup, line_dedup, packing, quality, secret_scan, shingle_join, token_cache,
-                             token_files, tool_calls, toxicity)
+from loginledger.llm import (byte_bpe, exact_dedup, line_dedup, packing, quality, secret_scan, shingle_join, text_batches,
+                             token_cache, token_files, tool_calls, toxicity)
 from loginledger.llm.automata import Automaton
 from loginledger.llm.components import connected_components
 from loginledger.llm.storage import materialise
@@ -259,6 +260,18 @@ def sentence(seed, n):
     return " ".join(words(seed, n)) + "."
 
 
+def test_texts_are_handed_over_in_small_batches(spark):
+    docs = spark.range(3000, numPartitions=1).selectExpr("id AS doc_id", "repeat('long text ', 1000) AS text")
+    lengths = text_batches.map_texts(docs, "text", ["doc_id"], {"n": "long"}, lambda texts: (None, [[len(t) for t in texts]]))
+    assert lengths.where("n = 10000").count() == 3000
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    assert max(r["size"] for r in docs.mapInArrow(sizes, "size long").collect()) < 2 * text_batches.PART_BYTES
+
+
 def test_passages_may_begin_and_end_inside_lines(spark):
     passage = f"{' '.join(words(1, 15))}. {sentence(2, 12)} {sentence(3, 12)} {' '.join(words(4, 15))}"
     texts = [f"Before {passage} after it.", f"  Something else {passage} ends otherwise."]
