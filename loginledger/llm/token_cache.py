@@ -5,6 +5,10 @@ following single space, so a text may be cut there and each word encoded on
 its own with the same ids.  Words recur, so a bounded cache of encoded words
 saves most of the work.  It is asked once for each different word of some texts;
 their ids are then put together for all texts at once.
+
+Letters, the punctuation behind them and a single line break are split from each
+other too.  Words are therefore cached without their punctuation, and the
+library's model gets them already split.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Iterable
 
 import numpy as np
@@ -21,6 +26,12 @@ from tokenizers import Tokenizer
 
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 SPACE_FIRST, SPACE_LAST = re.compile(r" \s"), re.compile(r"\s ")
+#: Latin and Cyrillic letters with punctuation behind them, and the same again on the next line.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ʯЀ-ҁ]{1,30}", r"[!-/:-@\[-`{-~]{0,9}"
+SIMPLE_WORD = re.compile(f"({_LETTERS})({_MARKS})(?:(\n)({_LETTERS})({_MARKS}))?")
+#: How byte-level vocabularies write each byte: as itself where that can be seen, else as a later character. NUL parts words here.
+_SEEN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = [(chr(b), chr(256 + i)) for i, b in enumerate(sorted({*range(256)} - {*_SEEN})) if b]
 #: A Python worker keeps these between tasks, at some 220 bytes each.
 MAX_CACHED_WORDS = 500_000
 MAX_CACHED_LENGTH = 40
@@ -37,7 +48,9 @@ class WordEncoder:
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.max_words = max_words
+        #: Ids of pieces with a space before them, and of others.
         self.words: dict[str, bytes] = {}
+        self.unspaced: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -89,19 +102,44 @@ class WordEncoder:
         return [bytes(joined[a:b]) for a, b in zip(cuts, cuts[1:])]
 
     def _known_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of different words, from the cache where it has them."""
+        """The ids of different words with a space before each, from the cache where it has them."""
         known = self.words
-        if len(known) > self.max_words:
+        if len(known) + len(self.unspaced) > self.max_words:
             known.clear()
+            self.unspaced.clear()
         ids = list(map(known.get, words))
-        missing = [w for w, x in zip(words, ids) if x is None]
-        new = dict(self._encode_words([w for w in missing if " " not in w]))
-        known.update((w, x) for w, x in new.items() if len(w) <= MAX_CACHED_LENGTH)
-        spaced = [w for w in missing if " " in w]
+        missing = [i for i, found in enumerate(ids) if found is None]
+        simple = [(i, match.groups("")) for i in missing if (match := SIMPLE_WORD.fullmatch(words[i]))]
+        self._add(known, {parts[0] for _, parts in simple}, " ")
+        unspaced = self.unspaced
+        self._add(unspaced, {part for _, parts in simple for part in parts[1:]}, "")
+        for i, (word, marks, line_break, next_word, next_marks) in simple:
+            ids[i] = known[word] + unspaced[marks]
+            if line_break:
+                ids[i] += unspaced[line_break] + unspaced[next_word] + unspaced[next_marks]
+        other = [i for i in missing if ids[i] is None]
+        joined = [i for i in other if " " not in words[i]]
+        for i, (word, found) in zip(joined, self._encode_words([words[i] for i in joined])):
+            ids[i] = found
+            if len(word) <= MAX_CACHED_LENGTH:
+                known[word] = found
+        spaced = [i for i in other if " " in words[i]]
         for at in range(0, len(spaced), JOINED_WORDS):
             part = spaced[at:at + JOINED_WORDS]
-            new.update(zip(part, (x.tobytes() for x in self._ids([" " + w for w in part]))))
-        return [new[w] if x is None else x for w, x in zip(words, ids)]
+            for i, found in zip(part, self._ids([" " + words[i] for i in part])):
+                ids[i] = found.tobytes()
+        return ids
+
+    def _add(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
+        """Put the ids of ``pieces``, which the split pattern leaves whole, beside those that are ``known``."""
+        new = [piece for piece in pieces if piece not in known]
+        signs = "\0".join([before + piece for piece in new]).encode().decode("latin-1")
+        for byte, sign in BYTE_SIGNS:
+            signs = signs.replace(byte, sign)
+        tokenize = self.tokenizer.model.tokenize
+        for piece, written in zip(new, signs.split("\0")):
+            ids = [token.id for token in tokenize(written)] if written else []
+            known[piece] = struct.pack(f"<{len(ids)}I", *ids)
 
 
 @functools.cache

@@ -145,6 +145,14 @@ def test_repeated_words_are_looked_up_once(tokenizers):
     assert encoder.words.asked == 2
 
 
+def test_punctuation_and_line_breaks_share_the_ids_of_their_words(tokenizers):
+    encoder = token_cache.WordEncoder(f"{tokenizers}/byte_bpe_50k.json")
+    texts = ["a Straße, Straße. Straße Straße!?\nчисло; naïve\nà' s_t I'\nll don't don'. ъ\u00a0b ʯ%%%"]
+    [ids] = encoder.encode(texts)
+    assert np.frombuffer(ids, dtype="<u4").tolist() == encoder.tokenizer.encode(texts[0], add_special_tokens=False).ids
+    assert [word for word in encoder.words if "Straße" in word] == ["Straße"]
+
+
 def test_packing_places_every_piece_once(spark, tokenizers):
     texts = [*ODD, *(" ".join(words(s, s * 9)) for s in range(60))]
     rows = packing.pack_documents(table(spark, texts), os.path.join(tokenizers, "byte_bpe_50k.json"), capacity=256).collect()
